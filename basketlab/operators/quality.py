@@ -145,3 +145,17 @@ def table_row_counts(table_name: str, df: DataFrame, key: list[str]) -> DataFram
     return df.agg(F.count(F.lit(1)).alias("row_count"),
                   distinct_keys.alias("distinct_keys")).select(
         F.lit(table_name).alias("table_name"), "row_count", "distinct_keys")
+
+
+def late_lines(source: str, lines: DataFrame, orders: DataFrame,
+               threshold_seconds: int = 86400) -> DataFrame:
+    """Distinct lines that arrived more than ``threshold_seconds`` after their order.
+
+    Orders and lines are de-duplicated first; lines of unknown orders drop out.
+    """
+    o = orders.select("order_id", "user_id", F.col("loaded_at").alias("_order_at")).distinct()
+    lag = F.unix_micros("loaded_at") - F.unix_micros("_order_at")
+    return (lines.distinct().join(o, "order_id")
+            .where(lag > F.lit(threshold_seconds * 1_000_000))
+            .select(F.lit(source).alias("source"), "order_id", "product_id", "user_id",
+                    F.floor(lag / 1_000_000).cast("long").alias("lateness_seconds")))

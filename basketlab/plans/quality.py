@@ -258,3 +258,24 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks on the raw tables, written under the shared folder."""
     return run_quality_report(spark, _tables(spark, data_dir),
                               new_run_dir(spark, "data_quality_report"))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior and train lines that arrived more than a day after their order."""
+    t = _tables(spark, data_dir)
+    return (q.late_lines("prior", t.prior, t.orders)
+            .unionByName(q.late_lines("train", t.train, t.orders)))
+
+
+def _late_sql(source: str, table: str) -> str:
+    return f"""
+SELECT '{source}' AS source, l.order_id, l.product_id, o.user_id,
+       CAST(floor((epoch_us(l.loaded_at) - epoch_us(o.loaded_at)) / 1000000) AS BIGINT)
+           AS lateness_seconds
+FROM (SELECT DISTINCT * FROM {table}) l JOIN (SELECT DISTINCT * FROM basket_orders) o
+  ON l.order_id = o.order_id
+WHERE epoch_us(l.loaded_at) - epoch_us(o.loaded_at) > 86400000000"""
+
+
+LATE_LINE_REPORT_SQL = (_late_sql("prior", "order_products_prior") + "\nUNION ALL\n"
+                        + _late_sql("train", "order_products_train"))
