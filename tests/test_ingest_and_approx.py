@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from basketlab.functions.columns import weekday_name
 from basketlab.plans import approximate as ap
 from basketlab.plans import exploration as ex
 from basketlab.plans import features as fp
@@ -73,5 +74,11 @@ def test_sampled_rate_close_to_exact(spark, mid_dir):
     sampled = ap.sampled_reorder_rate_by_day_hour(spark, mid_dir, fraction=0.5)
     extra = sampled.join(exact, ["day", "order_hour_of_day"], "left_anti").count()
     assert extra == 0
-    joined = sampled.withColumnRenamed("reorder_rate", "s").join(exact, ["day", "order_hour_of_day"])
-    assert joined.where(F.abs(F.col("s") - F.col("reorder_rate")) > 0.2).count() == 0
+    # The error bound is stated for well-populated cells only.
+    sizes = (ex.prior_order_details(spark, mid_dir).groupBy("order_dow", "order_hour_of_day")
+             .count().where(F.col("count") >= 1000)
+             .select(weekday_name("order_dow").alias("day"), "order_hour_of_day"))
+    joined = (sampled.withColumnRenamed("reorder_rate", "s")
+              .join(exact, ["day", "order_hour_of_day"]).join(sizes, ["day", "order_hour_of_day"]))
+    assert joined.count() > 0
+    assert joined.where(F.abs(F.col("s") - F.col("reorder_rate")) > 0.15).count() == 0
