@@ -37,7 +37,7 @@ def hash_rank(df: DataFrame, key: list[str], salt: str, by: list[str] | None = N
     d = d.join(F.broadcast(offsets), [*by, "_b"])
     inside = Window.partitionBy(*by, "_b").orderBy("_h", *key)
     return (d.withColumn("_rank", F.col("_off") + F.row_number().over(inside))
-            .drop("_h", "_b", "_off"))
+            .select(*df.columns, "_rank"))
 
 
 def sample_size(fraction: float, n: int) -> int:
