@@ -14,7 +14,7 @@ its shuffle, so a product on a tenth of all lines is no hot spot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.columns import canonical_eval_set, pair_key
@@ -153,3 +153,77 @@ def feature_table(orders: DataFrame, prior: DataFrame, train: DataFrame,
 def model_dataset(features: DataFrame) -> DataFrame:
     """Keys, the 18 raw features and the label (unique_key and modes dropped)."""
     return features.select(*KEYS, *RAW_FEATURES, "label")
+
+
+PRODUCT_COLUMNS = [f.name for f in FEATURE_TABLE.fields if f.name.startswith("product__")]
+
+
+def changed_users(orders: DataFrame, prior: DataFrame, train: DataFrame,
+                  since: Column) -> DataFrame:
+    """Distinct users with an order row, or a prior or train line, that
+    arrived after ``since`` (a timestamp column expression).
+
+    A line names only its order, so late lines find their user through
+    the order table; only the new lines are shuffled for that join.
+    """
+    new_orders = orders.where(F.col("loaded_at") > since).select("user_id")
+    new_lines = (prior.where(F.col("loaded_at") > since).select("order_id")
+                 .unionByName(train.where(F.col("loaded_at") > since).select("order_id")))
+    owners = (new_lines.distinct()
+              .join(orders.select("order_id", "user_id").distinct(), "order_id")
+              .select("user_id"))
+    return new_orders.unionByName(owners).distinct()
+
+
+def touched_products(orders: DataFrame, prior: DataFrame, since: Column) -> DataFrame:
+    """Distinct products whose prior line details changed after ``since``:
+    products of new prior lines, and of every prior line whose order row
+    is new (the order's attributes enter the product means)."""
+    new_line_products = prior.where(F.col("loaded_at") > since).select("product_id")
+    new_order_ids = orders.where(F.col("loaded_at") > since).select("order_id").distinct()
+    via_orders = prior.select("order_id", "product_id").join(
+        new_order_ids, "order_id", "left_semi").select("product_id")
+    return new_line_products.unionByName(via_orders).distinct()
+
+
+def refresh_feature_table(saved: DataFrame, orders: DataFrame, prior: DataFrame,
+                          train: DataFrame, products: DataFrame, since: Column) -> DataFrame:
+    """The feature table after the rows that arrived past ``since``,
+    recomputing only what those rows can change.
+
+    ``saved`` is the table built from every row up to ``since``. Rows of
+    changed users are rebuilt from their whole history (a new order or
+    line can move any of their pair, user or label values). Product
+    features cover every user, so rows of unchanged users keep their
+    user-side values and take fresh product values only where the
+    product was touched. Product aggregates are re-run just for touched
+    products and the products of changed users' candidates, from those
+    products' lines only. The catalogue is taken as unchanged since the
+    table was saved; a new catalogue calls for a full rebuild.
+
+    The result has the same rows and values as a full rebuild over all
+    rows.
+    """
+    users = changed_users(orders, prior, train, since)
+    touched = touched_products(orders, prior, since)
+    details = flagged_details(orders, prior)
+
+    user_details = details.join(users, "user_id", "left_semi")
+    pairs = pair_history(user_details.where("is_train_user"))
+    user_orders = orders.join(users, "user_id", "left_semi")
+    labelled = reorder_labels(pairs, train_pairs(train, user_orders))
+    needed = touched.unionByName(pairs.select("product_id")).distinct()
+    products_f = product_category_features(
+        product_features(details.join(needed, "product_id", "left_semi")), products)
+    fresh = (labelled.join(products_f, "product_id")
+             .join(user_features(user_details), "user_id"))
+
+    columns = [f.name for f in FEATURE_TABLE.fields]
+    kept = saved.join(users, "user_id", "left_anti")
+    kept_same = kept.join(touched, "product_id", "left_anti")
+    kept_moved = (kept.join(touched, "product_id", "left_semi")
+                  .drop(*PRODUCT_COLUMNS)
+                  .join(products_f, "product_id"))
+    return (kept_same.select(*columns)
+            .unionByName(kept_moved.select(*columns))
+            .unionByName(fresh.select(*columns)))

@@ -182,6 +182,48 @@ def saved_feature_table(spark: SparkSession, data_dir: str, refresh: bool = Fals
     return read_feature_table(spark, _SAVED[key])
 
 
+def arrival_watermark(tables: BasketTables) -> DataFrame:
+    """One row, ``watermark``: the latest ``loaded_at`` over orders and lines."""
+    stamps = [t.select(F.max("loaded_at").alias("t"))
+              for t in (tables.orders, tables.prior, tables.train)]
+    return stamps[0].unionByName(stamps[1]).unionByName(stamps[2]).select(
+        F.max("t").alias("watermark"))
+
+
+def save_feature_run(spark: SparkSession, tables: BasketTables, run_dir: str) -> DataFrame:
+    """Save the feature table to ``run_dir/table`` and the arrival
+    watermark it covers to ``run_dir/watermark``; return the saved table.
+
+    The watermark is taken from the same table reads as the features, so
+    rows that land while the job runs are picked up by the next refresh.
+    """
+    arrival_watermark(tables).write.mode("errorifexists").parquet(f"{run_dir}/watermark")
+    return save_feature_table(spark, tables, f"{run_dir}/table")
+
+
+def refresh_feature_run(spark: SparkSession, last_run: str, tables: BasketTables,
+                        run_dir: str) -> DataFrame:
+    """Bring the feature run saved in ``last_run`` up to date with
+    ``tables`` and save it as a new run in ``run_dir``.
+
+    Only users whose orders or lines arrived after the last run's
+    watermark are rebuilt, plus product columns of touched products; the
+    last run's folder is read, never changed, so a failed refresh can be
+    re-run from it.
+    """
+    micros = (spark.read.parquet(f"{last_run}/watermark")
+              .select(F.unix_micros("watermark").alias("us")).first()["us"])
+    if micros is None:
+        return save_feature_run(spark, tables, run_dir)
+    since = F.timestamp_micros(F.lit(micros))
+    saved = read_feature_table(spark, f"{last_run}/table")
+    refreshed = fx.refresh_feature_table(saved, tables.orders, tables.prior, tables.train,
+                                         tables.products, since)
+    arrival_watermark(tables).write.mode("errorifexists").parquet(f"{run_dir}/watermark")
+    csv_sink(refreshed, f"{run_dir}/table")
+    return read_feature_table(spark, f"{run_dir}/table")
+
+
 def build_reorder_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, save (headered CSV) and re-read the labelled feature table."""
     return save_feature_table(spark, _tables(spark, data_dir),

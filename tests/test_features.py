@@ -95,3 +95,60 @@ def test_feature_table_is_independent_of_partitioning(spark, small_dir):
     b = fx.feature_table(t.orders.repartition(3), t.prior.repartition(5),
                          t.train.repartition(2), t.products)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_refresh_equals_full_rebuild(spark):
+    from datetime import datetime
+
+    old, new = datetime(2026, 1, 1), datetime(2026, 2, 1)
+    cut = F.lit(datetime(2026, 1, 15))
+    order_rows = [
+        # user 1: train user; a prior line of order 11 arrives late.
+        (10, 1, "prior", 1, 0, 9, None, old), (11, 1, "prior", 2, 1, 10, 7.0, old),
+        (12, 1, "train", 3, 2, 11, 5.0, old),
+        # user 2: unchanged, shares products 101 and 102 with the others.
+        (20, 2, "prior", 1, 3, 8, None, old), (21, 2, " Train", 2, 4, 9, 3.0, old),
+        # user 3: its train line arrives after the cut.
+        (30, 3, "prior", 1, 5, 12, None, old), (31, 3, "train", 2, 6, 13, 4.0, old),
+        # user 4: every row is new.
+        (40, 4, "prior", 1, 0, 14, None, new), (41, 4, "train", 2, 1, 15, 2.0, new),
+        # user 5: no train order; a new prior order touches product 102.
+        (50, 5, "prior", 1, 2, 16, None, old), (51, 5, "prior", 2, 3, 17, 6.0, new),
+        # user 6: a repeated copy of an old order arrives later.
+        (60, 6, "prior", 1, 4, 18, None, old), (61, 6, "train", 2, 5, 19, 1.0, old),
+        (60, 6, "prior", 1, 4, 18, None, new),
+    ]
+    orders = spark.createDataFrame(order_rows, (
+        "order_id long, user_id long, eval_set string, order_number int, order_dow int, "
+        "order_hour_of_day int, days_since_prior_order double, loaded_at timestamp"))
+    prior_rows = [
+        (10, 101, 1, 0, old), (10, 102, 2, 0, old), (11, 101, 1, 1, new),
+        (20, 101, 1, 0, old), (20, 102, 2, 0, old), (20, 999, 3, 0, old),
+        (30, 103, 1, 0, old), (40, 101, 1, 0, new), (40, 104, 2, 0, new),
+        (50, 102, 1, 0, old), (51, 102, 1, 1, new),
+        (60, 104, 1, 0, old), (60, 104, 1, 0, new),
+    ]
+    line_schema = ("order_id long, product_id long, add_to_cart_order int, reordered int, "
+                   "loaded_at timestamp")
+    prior = spark.createDataFrame(prior_rows, line_schema)
+    train = spark.createDataFrame([(12, 101, 1, 1, old), (21, 102, 1, 1, old),
+                                   (31, 103, 1, 1, new), (41, 104, 1, 1, new),
+                                   (61, 104, 1, 1, old)], line_schema)
+    products = spark.createDataFrame(
+        PRODUCTS, "product_id long, product_name string, aisle_id long, department_id long")
+
+    def before(df):
+        return df.where(F.col("loaded_at") <= cut)
+
+    saved = fx.feature_table(before(orders), before(prior), before(train), products)
+    refreshed = fx.refresh_feature_table(saved, orders, prior, train, products, cut)
+    full = fx.feature_table(orders, prior, train, products)
+    assert refreshed.columns == full.columns
+    assert sorted(refreshed.collect()) == sorted(full.collect())
+    assert {r.user_id for r in fx.changed_users(orders, prior, train, cut).collect()} == {
+        1, 3, 4, 5, 6}
+    assert {r.product_id for r in fx.touched_products(orders, prior, cut).collect()} == {
+        101, 102, 104}
+    # The kept user 2 row of product 101 takes the new product values.
+    row = {(r.user_id, r.product_id): r for r in refreshed.collect()}[(2, 101)]
+    assert (row.product__total_orders, row.product__total_users) == (4, 3)
