@@ -58,8 +58,17 @@ def pair_history(details: DataFrame, order_by: str = "order_id") -> DataFrame:
 
 
 def flagged_details(orders: DataFrame, prior: DataFrame) -> DataFrame:
-    """Prior line details carrying ``is_train_user`` from their order."""
-    return order_details(prior, flag_train_users(orders), extra=("is_train_user",))
+    """Prior line details carrying ``is_train_user`` from their order.
+
+    ``user_id`` and ``product_id`` are never null in valid tables; saying
+    so up front gives the pair, product and user aggregates one identical
+    details plan, so Spark scans and shuffles the lines once and reuses
+    that exchange for all three instead of inferring a different filter
+    (and a separate shuffle) for each.
+    """
+    keyed_orders = orders.where(F.col("user_id").isNotNull())
+    keyed_lines = prior.where(F.col("product_id").isNotNull())
+    return order_details(keyed_lines, flag_train_users(keyed_orders), extra=("is_train_user",))
 
 
 def candidate_pairs(flagged: DataFrame, order_by: str = "order_id") -> DataFrame:
