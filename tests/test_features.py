@@ -152,3 +152,45 @@ def test_refresh_equals_full_rebuild(spark):
     # The kept user 2 row of product 101 takes the new product values.
     row = {(r.user_id, r.product_id): r for r in refreshed.collect()}[(2, 101)]
     assert (row.product__total_orders, row.product__total_users) == (4, 3)
+
+
+def test_feature_runs_refresh_and_repeat(spark):
+    from datetime import datetime
+
+    from basketlab.session import new_run_dir
+    from basketlab.sources.tables import BasketTables
+
+    old, new = datetime(2026, 3, 1, 8), datetime(2026, 3, 2, 9, 30, 0, 123456)
+    orders = spark.createDataFrame([
+        (1, 7, "prior", 1, 0, 9, None, old), (2, 7, "train", 2, 1, 10, 3.0, old),
+        (3, 8, "prior", 1, 2, 11, None, old), (4, 8, "prior", 2, 3, 12, 2.0, new),
+        (5, 8, "train", 3, 4, 13, 1.0, new),
+    ], ("order_id long, user_id long, eval_set string, order_number int, order_dow int, "
+        "order_hour_of_day int, days_since_prior_order double, loaded_at timestamp"))
+    line_schema = ("order_id long, product_id long, add_to_cart_order int, reordered int, "
+                   "loaded_at timestamp")
+    prior = spark.createDataFrame([(1, 101, 1, 0, old), (1, 102, 2, 0, old),
+                                   (3, 101, 1, 0, old), (4, 101, 1, 1, new),
+                                   (4, 103, 2, 0, new)], line_schema)
+    train = spark.createDataFrame([(2, 101, 1, 1, old), (5, 103, 1, 1, new)], line_schema)
+    products = spark.createDataFrame(
+        PRODUCTS, "product_id long, product_name string, aisle_id long, department_id long")
+    empty = spark.createDataFrame([], "x int")
+    full = BasketTables(empty, empty, products, orders, prior, train)
+    cut = F.lit(datetime(2026, 3, 2))
+    before = BasketTables(empty, empty, products, orders.where(F.col("loaded_at") <= cut),
+                          prior.where(F.col("loaded_at") <= cut),
+                          train.where(F.col("loaded_at") <= cut))
+
+    first = new_run_dir(spark, "feature_run_test")
+    fp.save_feature_run(spark, before, first)
+    second = new_run_dir(spark, "feature_run_test")
+    refreshed = fp.refresh_feature_run(spark, first, full, second)
+    want = sorted(fx.feature_table(orders, prior, train, products).collect())
+    assert sorted(refreshed.collect()) == want
+    # The watermark keeps the microseconds of the latest arrival.
+    stamp = spark.read.parquet(f"{second}/watermark").first()["watermark"]
+    assert stamp.microsecond == 123456
+    # Nothing new arrived: a further refresh changes no row.
+    again = fp.refresh_feature_run(spark, second, full, new_run_dir(spark, "feature_run_test"))
+    assert sorted(again.collect()) == want
