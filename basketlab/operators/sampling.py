@@ -24,8 +24,13 @@ def key_hash(cols: list[str], salt: str) -> Column:
 
 
 def hash_rank(df: DataFrame, key: list[str], salt: str, by: list[str] | None = None,
-              bits: int = 10) -> DataFrame:
-    """Add ``_rank``: 1.. within each ``by`` group, in salted-hash order of ``key``."""
+              bits: int = 14) -> DataFrame:
+    """Add ``_rank``: 1.. within each ``by`` group, in salted-hash order of ``key``.
+
+    The ranks do not depend on ``bits``; it only sets how many buckets a
+    group is cut into: 2**14 keeps a window group of ten billion rows near
+    600 thousand, while the offsets table stays at 16384 rows per group.
+    """
     by = list(by or [])
     d = (df.withColumn("_h", key_hash(key, salt))
          .withColumn("_b", F.shiftrightunsigned(F.col("_h"), HASH_BITS - bits)))
