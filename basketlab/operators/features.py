@@ -165,6 +165,43 @@ def model_dataset(features: DataFrame) -> DataFrame:
 
 
 PRODUCT_COLUMNS = [f.name for f in FEATURE_TABLE.fields if f.name.startswith("product__")]
+SUM_COLUMNS = ["n_orders", "n_users", "n_lines", "sum_cart", "sum_reordered", "sum_days",
+               "n_days"]
+
+
+def product_sums(details: DataFrame) -> DataFrame:
+    """Per product, the additive parts of its features.
+
+    Every order belongs to one user, so a product's distinct orders are the
+    sum over its (user, product) pairs of the pair's distinct orders, and
+    its distinct users are its pair count; the means are sums over counts.
+    Sums of any set of users therefore add up, which is what lets a
+    refresh move product features by the changed users' part alone.
+    """
+    pairs = details.groupBy("user_id", "product_id").agg(
+        F.count_distinct("order_id").alias("n_orders"),
+        F.lit(1).cast("long").alias("n_users"),
+        F.count("order_id").alias("n_lines"),
+        F.sum("add_to_cart_order").cast("long").alias("sum_cart"),
+        F.sum("reordered").cast("long").alias("sum_reordered"),
+        F.sum("days_since_prior_order").alias("sum_days"),
+        F.count("days_since_prior_order").alias("n_days"))
+    return pairs.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+
+
+def features_from_sums(sums: DataFrame) -> DataFrame:
+    """The five product features of :func:`product_features` from product sums."""
+    def mean(total: str, count: str) -> Column:
+        return F.try_divide(F.col(total).cast("double"), F.col(count).cast("double"))
+
+    return sums.where(F.col("n_lines") > 0).select(
+        "product_id",
+        F.col("n_orders").alias("product__total_orders"),
+        mean("sum_cart", "n_lines").alias("product__add_to_cart_order_mean"),
+        F.col("n_users").alias("product__total_users"),
+        mean("sum_reordered", "n_lines").alias("product__reordered_mean"),
+        F.when(F.col("n_days") > 0, mean("sum_days", "n_days"))
+        .alias("product__days_since_prior_order_mean"))
 
 
 def changed_users(orders: DataFrame, prior: DataFrame, train: DataFrame,
@@ -172,60 +209,58 @@ def changed_users(orders: DataFrame, prior: DataFrame, train: DataFrame,
     """Distinct users with an order row, or a prior or train line, that
     arrived after ``since`` (a timestamp column expression).
 
-    A line names only its order, so late lines find their user through
-    the order table; only the new lines are shuffled for that join.
+    A line names only its order, so the owners of new lines are found by a
+    semi join of the orders to the new lines' order ids, before any
+    de-duplication, so only the matching orders are shuffled.
     """
     new_orders = orders.where(F.col("loaded_at") > since).select("user_id")
     new_lines = (prior.where(F.col("loaded_at") > since).select("order_id")
                  .unionByName(train.where(F.col("loaded_at") > since).select("order_id")))
-    owners = (new_lines.distinct()
-              .join(orders.select("order_id", "user_id").distinct(), "order_id")
-              .select("user_id"))
-    return new_orders.unionByName(owners).distinct()
-
-
-def touched_products(orders: DataFrame, prior: DataFrame, since: Column) -> DataFrame:
-    """Distinct products whose prior line details changed after ``since``:
-    products of new prior lines, and of every prior line whose order row
-    is new (the order's attributes enter the product means)."""
-    new_line_products = prior.where(F.col("loaded_at") > since).select("product_id")
-    new_order_ids = orders.where(F.col("loaded_at") > since).select("order_id").distinct()
-    via_orders = prior.select("order_id", "product_id").join(
-        new_order_ids, "order_id", "left_semi").select("product_id")
-    return new_line_products.unionByName(via_orders).distinct()
-
-
-def refresh_feature_table(saved: DataFrame, orders: DataFrame, prior: DataFrame,
-                          train: DataFrame, products: DataFrame, since: Column) -> DataFrame:
-    """The feature table after the rows that arrived past ``since``,
-    recomputing only what those rows can change.
-
-    ``saved`` is the table built from every row up to ``since``. Rows of
-    changed users are rebuilt from their whole history (a new order or
-    line can move any of their pair, user or label values). Product
-    features cover every user, so rows of unchanged users keep their
-    user-side values and take fresh product values only where the
-    product was touched. Product aggregates are re-run just for touched
-    products and the products of changed users' candidates, from those
-    products' lines only. The catalogue is taken as unchanged since the
-    table was saved; a new catalogue calls for a full rebuild.
+    owners = orders.select("order_id", "user_id").join(new_lines, "order_id", "left_semi")
+    return new_orders.unionByName(owners.select("user_id")).distinct()
+
+
+def refresh_feature_table(saved: DataFrame, sums: DataFrame, orders: DataFrame,
+                          prior: DataFrame, train: DataFrame, products: DataFrame,
+                          since: Column) -> tuple[DataFrame, DataFrame]:
+    """The feature table and product sums after the rows that arrived past
+    ``since``, recomputing only what those rows can change.
+
+    ``saved`` and ``sums`` are the table and :func:`product_sums` built from
+    every row up to ``since``. Only the changed users' orders and lines are
+    read in full: their rows are rebuilt from their whole history (a new
+    order or line can move any of their pair, user or label values), and
+    their product sums as of now minus as of ``since`` move the product
+    sums. Rows of other users keep their user-side values and take fresh
+    product values where their product's sums moved. No product is
+    re-aggregated from all its lines, so a refresh costs what the changed
+    users bought, however popular the products. The catalogue is taken as
+    unchanged since the table was saved; a new catalogue calls for a full
+    rebuild.
 
     The result has the same rows and values as a full rebuild over all
-    rows.
+    rows (means up to floating-point rounding of the sums).
     """
     users = changed_users(orders, prior, train, since)
-    touched = touched_products(orders, prior, since)
-    details = flagged_details(orders, prior)
-
-    user_details = details.join(users, "user_id", "left_semi")
-    pairs = pair_history(user_details.where("is_train_user"))
     user_orders = orders.join(users, "user_id", "left_semi")
+    user_lines = prior.join(user_orders.select("order_id"), "order_id", "left_semi")
+    now = flagged_details(user_orders, user_lines)
+    then = flagged_details(user_orders.where(F.col("loaded_at") <= since),
+                           user_lines.where(F.col("loaded_at") <= since))
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select("product_id", *[(F.col(c) * F.lit(sign)).alias(c)
+                                         for c in SUM_COLUMNS])
+
+    delta = signed(product_sums(now), 1).unionByName(signed(product_sums(then), -1))
+    new_sums = (signed(sums, 1).unionByName(delta)
+                .groupBy("product_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS]))
+    touched = delta.select("product_id").distinct()
+    products_f = product_category_features(features_from_sums(new_sums), products)
+
+    pairs = pair_history(now.where("is_train_user"))
     labelled = reorder_labels(pairs, train_pairs(train, user_orders))
-    needed = touched.unionByName(pairs.select("product_id")).distinct()
-    products_f = product_category_features(
-        product_features(details.join(needed, "product_id", "left_semi")), products)
-    fresh = (labelled.join(products_f, "product_id")
-             .join(user_features(user_details), "user_id"))
+    fresh = labelled.join(products_f, "product_id").join(user_features(now), "user_id")
 
     columns = [f.name for f in FEATURE_TABLE.fields]
     kept = saved.join(users, "user_id", "left_anti")
@@ -233,6 +268,7 @@ def refresh_feature_table(saved: DataFrame, orders: DataFrame, prior: DataFrame,
     kept_moved = (kept.join(touched, "product_id", "left_semi")
                   .drop(*PRODUCT_COLUMNS)
                   .join(products_f, "product_id"))
-    return (kept_same.select(*columns)
-            .unionByName(kept_moved.select(*columns))
-            .unionByName(fresh.select(*columns)))
+    table = (kept_same.select(*columns)
+             .unionByName(kept_moved.select(*columns))
+             .unionByName(fresh.select(*columns)))
+    return table, new_sums.where(F.col("n_lines") > 0)

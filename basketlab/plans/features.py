@@ -191,13 +191,16 @@ def arrival_watermark(tables: BasketTables) -> DataFrame:
 
 
 def save_feature_run(spark: SparkSession, tables: BasketTables, run_dir: str) -> DataFrame:
-    """Save the feature table to ``run_dir/table`` and the arrival
-    watermark it covers to ``run_dir/watermark``; return the saved table.
+    """Save a feature run: the table in ``run_dir/table``, the arrival
+    watermark it covers in ``run_dir/watermark`` and the additive product
+    sums in ``run_dir/product_sums``; return the saved table.
 
     The watermark is taken from the same table reads as the features, so
     rows that land while the job runs are picked up by the next refresh.
     """
     arrival_watermark(tables).write.mode("errorifexists").parquet(f"{run_dir}/watermark")
+    sums = fx.product_sums(fx.flagged_details(tables.orders, tables.prior))
+    sums.write.mode("errorifexists").parquet(f"{run_dir}/product_sums")
     return save_feature_table(spark, tables, f"{run_dir}/table")
 
 
@@ -207,9 +210,9 @@ def refresh_feature_run(spark: SparkSession, last_run: str, tables: BasketTables
     ``tables`` and save it as a new run in ``run_dir``.
 
     Only users whose orders or lines arrived after the last run's
-    watermark are rebuilt, plus product columns of touched products; the
-    last run's folder is read, never changed, so a failed refresh can be
-    re-run from it.
+    watermark are rebuilt, and product columns move by those users' share
+    of the product sums; the last run's folder is read, never changed, so a
+    failed refresh can be re-run from it.
     """
     micros = (spark.read.parquet(f"{last_run}/watermark")
               .select(F.unix_micros("watermark").alias("us")).first()["us"])
@@ -217,10 +220,12 @@ def refresh_feature_run(spark: SparkSession, last_run: str, tables: BasketTables
         return save_feature_run(spark, tables, run_dir)
     since = F.timestamp_micros(F.lit(micros))
     saved = read_feature_table(spark, f"{last_run}/table")
-    refreshed = fx.refresh_feature_table(saved, tables.orders, tables.prior, tables.train,
-                                         tables.products, since)
+    sums = spark.read.parquet(f"{last_run}/product_sums")
+    table, new_sums = fx.refresh_feature_table(saved, sums, tables.orders, tables.prior,
+                                               tables.train, tables.products, since)
     arrival_watermark(tables).write.mode("errorifexists").parquet(f"{run_dir}/watermark")
-    csv_sink(refreshed, f"{run_dir}/table")
+    new_sums.write.mode("errorifexists").parquet(f"{run_dir}/product_sums")
+    csv_sink(table, f"{run_dir}/table")
     return read_feature_table(spark, f"{run_dir}/table")
 
 

@@ -141,14 +141,17 @@ def test_refresh_equals_full_rebuild(spark):
         return df.where(F.col("loaded_at") <= cut)
 
     saved = fx.feature_table(before(orders), before(prior), before(train), products)
-    refreshed = fx.refresh_feature_table(saved, orders, prior, train, products, cut)
+    sums = fx.product_sums(fx.flagged_details(before(orders), before(prior)))
+    refreshed, new_sums = fx.refresh_feature_table(saved, sums, orders, prior, train,
+                                                   products, cut)
     full = fx.feature_table(orders, prior, train, products)
     assert refreshed.columns == full.columns
     assert sorted(refreshed.collect()) == sorted(full.collect())
     assert {r.user_id for r in fx.changed_users(orders, prior, train, cut).collect()} == {
         1, 3, 4, 5, 6}
-    assert {r.product_id for r in fx.touched_products(orders, prior, cut).collect()} == {
-        101, 102, 104}
+    # The refreshed sums equal sums over every row.
+    want_sums = fx.product_sums(fx.flagged_details(orders, prior))
+    assert sorted(new_sums.collect()) == sorted(want_sums.collect())
     # The kept user 2 row of product 101 takes the new product values.
     row = {(r.user_id, r.product_id): r for r in refreshed.collect()}[(2, 101)]
     assert (row.product__total_orders, row.product__total_users) == (4, 3)
