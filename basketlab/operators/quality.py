@@ -44,29 +44,44 @@ def eval_set_value_counts(orders: DataFrame) -> DataFrame:
             .withColumn("canonical", F.col("eval_set").isin(*EVAL_SETS)))
 
 
-def dq_line_coverage(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct order ids referenced by lines, and how many exist in orders."""
-    referenced = lines.select("order_id").distinct()
+def order_line_counts(lines: DataFrame) -> DataFrame:
+    """Line rows per referenced ``order_id``: one row per order, a small
+    fraction of the lines, from which the coverage and overlap checks both
+    work."""
+    return lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def coverage_of_counts(counts: DataFrame, orders: DataFrame) -> DataFrame:
+    """:func:`dq_line_coverage` from :func:`order_line_counts`."""
     known = orders.select("order_id").distinct().withColumn("found", F.lit(1))
-    marked = referenced.join(known, "order_id", "left")
+    marked = counts.select("order_id").join(known, "order_id", "left")
     return (marked.agg(F.count(F.lit(1)).alias("line_orders"),
                        F.count("found").alias("found"))
             .withColumn("passed", F.col("found") == F.col("line_orders")))
 
 
+def overlap_of_counts(prior_counts: DataFrame, train_counts: DataFrame) -> DataFrame:
+    """:func:`dq_prior_train_overlap` from two :func:`order_line_counts`."""
+    shared = prior_counts.withColumnRenamed("n", "np").join(
+        train_counts.withColumnRenamed("n", "nt"), "order_id")
+    return (shared.agg(F.coalesce(F.sum(F.col("np") * F.col("nt")), F.lit(0))
+                       .cast("long").alias("row_pairs"),
+                       F.count(F.lit(1)).alias("shared_orders"))
+            .withColumn("passed", F.col("row_pairs") == 0))
+
+
+def dq_line_coverage(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct order ids referenced by lines, and how many exist in orders."""
+    return coverage_of_counts(order_line_counts(lines), orders)
+
+
 def dq_prior_train_overlap(prior: DataFrame, train: DataFrame) -> DataFrame:
     """Prior x train row pairs sharing an order (should be 0).
 
     Per-order row counts are joined instead of the rows themselves, so the
     check stays linear even if the overlap is large.
     """
-    p = prior.groupBy("order_id").agg(F.count(F.lit(1)).alias("np"))
-    t = train.groupBy("order_id").agg(F.count(F.lit(1)).alias("nt"))
-    shared = p.join(t, "order_id")
-    return (shared.agg(F.coalesce(F.sum(F.col("np") * F.col("nt")), F.lit(0))
-                       .cast("long").alias("row_pairs"),
-                       F.count(F.lit(1)).alias("shared_orders"))
-            .withColumn("passed", F.col("row_pairs") == 0))
+    return overlap_of_counts(order_line_counts(prior), order_line_counts(train))
 
 
 def _user_flags(orders: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -218,14 +219,23 @@ def _all_canonical(per_eval_set: DataFrame) -> DataFrame:
         F.to_json(F.collect_list(F.struct("*"))).alias("detail"))
 
 
-def quality_checks(t: BasketTables) -> dict[str, DataFrame]:
-    """The nine order and line consistency checks, each a small DataFrame."""
+def quality_checks(t: BasketTables, prior_counts: DataFrame | None = None,
+                   train_counts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The nine order and line consistency checks, each a small DataFrame.
+
+    ``prior_counts`` and ``train_counts`` are the per-order line counts of
+    the two line tables (:func:`~basketlab.operators.quality.order_line_counts`);
+    passing them in, persisted, lets the coverage and overlap checks share
+    one read of each line table.
+    """
+    prior_counts = prior_counts if prior_counts is not None else q.order_line_counts(t.prior)
+    train_counts = train_counts if train_counts is not None else q.order_line_counts(t.train)
     return {
         "dq_first_orders": q.dq_first_orders(t.orders),
         "dq_orders_per_eval_set": _all_canonical(q.dq_orders_per_eval_set(t.orders)),
-        "dq_prior_coverage": q.dq_line_coverage(t.prior, t.orders),
-        "dq_train_coverage": q.dq_line_coverage(t.train, t.orders),
-        "dq_prior_train_overlap": q.dq_prior_train_overlap(t.prior, t.train),
+        "dq_prior_coverage": q.coverage_of_counts(prior_counts, t.orders),
+        "dq_train_coverage": q.coverage_of_counts(train_counts, t.orders),
+        "dq_prior_train_overlap": q.overlap_of_counts(prior_counts, train_counts),
         "dq_users_per_eval_set": _all_canonical(q.dq_users_per_eval_set(t.orders)),
         "dq_user_overlap": q.dq_user_overlap(t.orders),
         "dq_train_orders_per_user": q.dq_train_orders_per_user(t.orders),
@@ -241,14 +251,21 @@ def run_quality_report(spark: SparkSession, tables: BasketTables, out_dir: str)
     Each check returns one small row; only those rows reach the driver.
     """
     rows = []
-    for name, check in quality_checks(tables).items():
-        try:
-            row = check.first().asDict()
-            passed = bool(row.pop("passed"))
-            detail = row.pop("detail", None) or json.dumps(row, default=str, sort_keys=True)
-        except Exception as err:  # a broken check must not hide the others
-            passed, detail = False, f"error: {type(err).__name__}: {err}"
-        rows.append((name, passed, detail))
+    prior_counts = q.order_line_counts(tables.prior).persist(StorageLevel.MEMORY_AND_DISK)
+    train_counts = q.order_line_counts(tables.train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, check in quality_checks(tables, prior_counts, train_counts).items():
+            try:
+                row = check.first().asDict()
+                passed = bool(row.pop("passed"))
+                detail = row.pop("detail", None) or json.dumps(row, default=str,
+                                                               sort_keys=True)
+            except Exception as err:  # a broken check must not hide the others
+                passed, detail = False, f"error: {type(err).__name__}: {err}"
+            rows.append((name, passed, detail))
+    finally:
+        prior_counts.unpersist()
+        train_counts.unpersist()
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     report.coalesce(1).write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(REPORT_SCHEMA).parquet(out_dir)
