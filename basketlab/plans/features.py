@@ -212,7 +212,9 @@ def refresh_feature_run(spark: SparkSession, last_run: str, tables: BasketTables
     Only users whose orders or lines arrived after the last run's
     watermark are rebuilt, and product columns move by those users' share
     of the product sums; the last run's folder is read, never changed, so a
-    failed refresh can be re-run from it.
+    failed refresh can be re-run from it. Rows are taken to land in
+    ``loaded_at`` order: a row that lands after a run with a stamp at or
+    before its watermark is not seen by the refresh and needs a rebuild.
     """
     micros = (spark.read.parquet(f"{last_run}/watermark")
               .select(F.unix_micros("watermark").alias("us")).first()["us"])
