@@ -84,25 +84,30 @@ def dq_prior_train_overlap(prior: DataFrame, train: DataFrame) -> DataFrame:
     return overlap_of_counts(order_line_counts(prior), order_line_counts(train))
 
 
-def _user_flags(orders: DataFrame) -> DataFrame:
+def user_order_summary(orders: DataFrame) -> DataFrame:
+    """One row per user with what the per-user checks need: whether the user
+    has prior and train orders, the train order rows, the last prior and
+    the first train ``order_number``. One shuffle by user serves all three
+    per-user checks."""
     return orders.groupBy("user_id").agg(
         F.bool_or(F.col("eval_set") == "prior").alias("has_prior"),
-        F.bool_or(F.col("eval_set") == "train").alias("has_train"))
+        F.bool_or(F.col("eval_set") == "train").alias("has_train"),
+        F.count_if(F.col("eval_set") == "train").alias("train_rows"),
+        F.max(F.when(F.col("eval_set") == "prior", F.col("order_number"))).alias("last_prior"),
+        F.min(F.when(F.col("eval_set") == "train", F.col("order_number"))).alias("first_train"))
 
 
-def dq_user_overlap(orders: DataFrame) -> DataFrame:
-    """Users with prior orders, with train orders, and with both."""
-    flags = _user_flags(orders)
-    return (flags.agg(F.count_if("has_prior").alias("prior_users"),
-                      F.count_if("has_train").alias("train_users"),
-                      F.count_if(F.col("has_prior") & F.col("has_train")).alias("both_users"))
+def user_overlap_of_summary(summary: DataFrame) -> DataFrame:
+    """:func:`dq_user_overlap` from :func:`user_order_summary`."""
+    return (summary.agg(F.count_if("has_prior").alias("prior_users"),
+                        F.count_if("has_train").alias("train_users"),
+                        F.count_if(F.col("has_prior") & F.col("has_train")).alias("both_users"))
             .withColumn("passed", F.col("both_users") == F.col("train_users")))
 
 
-def dq_train_orders_per_user(orders: DataFrame) -> DataFrame:
-    """Train order rows per user (repeats included); every one should be 1."""
-    per_user = (orders.where(F.col("eval_set") == "train").groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("n")))
+def train_orders_per_user_of_summary(summary: DataFrame) -> DataFrame:
+    """:func:`dq_train_orders_per_user` from :func:`user_order_summary`."""
+    per_user = summary.where(F.col("train_rows") > 0).select(F.col("train_rows").alias("n"))
     return per_user.agg(
         F.count(F.lit(1)).alias("users"),
         F.min("n").alias("min_train_orders"),
@@ -111,13 +116,25 @@ def dq_train_orders_per_user(orders: DataFrame) -> DataFrame:
         F.coalesce(F.max("n") == 1, F.lit(True)).alias("passed"))
 
 
+def prior_before_train_of_summary(summary: DataFrame) -> DataFrame:
+    """:func:`dq_prior_before_train` from :func:`user_order_summary`."""
+    return (summary.agg(F.count_if(F.col("last_prior") >= F.col("first_train")).alias("users"))
+            .withColumn("passed", F.col("users") == 0))
+
+
+def dq_user_overlap(orders: DataFrame) -> DataFrame:
+    """Users with prior orders, with train orders, and with both."""
+    return user_overlap_of_summary(user_order_summary(orders))
+
+
+def dq_train_orders_per_user(orders: DataFrame) -> DataFrame:
+    """Train order rows per user (repeats included); every one should be 1."""
+    return train_orders_per_user_of_summary(user_order_summary(orders))
+
+
 def dq_prior_before_train(orders: DataFrame) -> DataFrame:
     """Users whose last prior order_number is >= their first train one."""
-    per_user = orders.groupBy("user_id").agg(
-        F.max(F.when(F.col("eval_set") == "prior", F.col("order_number"))).alias("last_prior"),
-        F.min(F.when(F.col("eval_set") == "train", F.col("order_number"))).alias("first_train"))
-    return (per_user.agg(F.count_if(F.col("last_prior") >= F.col("first_train")).alias("users"))
-            .withColumn("passed", F.col("users") == 0))
+    return prior_before_train_of_summary(user_order_summary(orders))
 
 
 def dq_repeated_rows(table_name: str, df: DataFrame, key: list[str]) -> DataFrame:

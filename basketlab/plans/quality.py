@@ -220,16 +220,20 @@ def _all_canonical(per_eval_set: DataFrame) -> DataFrame:
 
 
 def quality_checks(t: BasketTables, prior_counts: DataFrame | None = None,
-                   train_counts: DataFrame | None = None) -> dict[str, DataFrame]:
+                   train_counts: DataFrame | None = None,
+                   user_summary: DataFrame | None = None) -> dict[str, DataFrame]:
     """The nine order and line consistency checks, each a small DataFrame.
 
     ``prior_counts`` and ``train_counts`` are the per-order line counts of
     the two line tables (:func:`~basketlab.operators.quality.order_line_counts`);
     passing them in, persisted, lets the coverage and overlap checks share
-    one read of each line table.
+    one read of each line table; ``user_summary``
+    (:func:`~basketlab.operators.quality.user_order_summary`) likewise serves
+    the three per-user checks from one shuffle of the orders by user.
     """
     prior_counts = prior_counts if prior_counts is not None else q.order_line_counts(t.prior)
     train_counts = train_counts if train_counts is not None else q.order_line_counts(t.train)
+    summary = user_summary if user_summary is not None else q.user_order_summary(t.orders)
     return {
         "dq_first_orders": q.dq_first_orders(t.orders),
         "dq_orders_per_eval_set": _all_canonical(q.dq_orders_per_eval_set(t.orders)),
@@ -237,9 +241,9 @@ def quality_checks(t: BasketTables, prior_counts: DataFrame | None = None,
         "dq_train_coverage": q.coverage_of_counts(train_counts, t.orders),
         "dq_prior_train_overlap": q.overlap_of_counts(prior_counts, train_counts),
         "dq_users_per_eval_set": _all_canonical(q.dq_users_per_eval_set(t.orders)),
-        "dq_user_overlap": q.dq_user_overlap(t.orders),
-        "dq_train_orders_per_user": q.dq_train_orders_per_user(t.orders),
-        "dq_prior_before_train": q.dq_prior_before_train(t.orders),
+        "dq_user_overlap": q.user_overlap_of_summary(summary),
+        "dq_train_orders_per_user": q.train_orders_per_user_of_summary(summary),
+        "dq_prior_before_train": q.prior_before_train_of_summary(summary),
     }
 
 
@@ -253,8 +257,10 @@ def run_quality_report(spark: SparkSession, tables: BasketTables, out_dir: str)
     rows = []
     prior_counts = q.order_line_counts(tables.prior).persist(StorageLevel.MEMORY_AND_DISK)
     train_counts = q.order_line_counts(tables.train).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = q.user_order_summary(tables.orders).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, check in quality_checks(tables, prior_counts, train_counts).items():
+        for name, check in quality_checks(tables, prior_counts, train_counts,
+                                          summary).items():
             try:
                 row = check.first().asDict()
                 passed = bool(row.pop("passed"))
@@ -266,6 +272,7 @@ def run_quality_report(spark: SparkSession, tables: BasketTables, out_dir: str)
     finally:
         prior_counts.unpersist()
         train_counts.unpersist()
+        summary.unpersist()
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     report.coalesce(1).write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(REPORT_SCHEMA).parquet(out_dir)
