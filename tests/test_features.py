@@ -197,3 +197,17 @@ def test_feature_runs_refresh_and_repeat(spark):
     # Nothing new arrived: a further refresh changes no row.
     again = fp.refresh_feature_run(spark, second, full, new_run_dir(spark, "feature_run_test"))
     assert sorted(again.collect()) == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_product_sums_give_product_features(spark, folder):
+    """The additive sums a refresh maintains rebuild the product features."""
+    import os
+
+    from basketlab.sources.tables import BasketTables
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    t = BasketTables.load(spark, data_dir)
+    sums = fx.product_sums(fx.flagged_details(t.orders, t.prior))
+    assert_same_rows(fx.features_from_sums(sums), fp.PRODUCT_FEATURES_SQL, data_dir)
