@@ -7,14 +7,14 @@ it, so a document falls into short runs with one anchor each.
 
 1. Anchors that only one document has can't be in a repeated window; their runs
    are left out. That spares most of the text.
-2. The distinct runs of an anchor form a reference shard. A suffix automaton of
-   the shard tells for each window the first document that has it.
-3. The runs of each document look up their windows; what an earlier document
-   has is removed.
+2. The runs of an anchor form a reference shard. The shard's documents stream
+   through a suffix automaton of it, which tells for each window the first
+   document that has it.
+3. What an earlier document has is removed.
 
 The automata are not broadcast, as together they grow with the corpus; anchors
-deal them out. An anchor that very many documents share would make one shard too
-large. Its runs are cut into single windows, which are shards of their own.
+deal them out. An anchor with very many runs would make too large a shard. Its
+runs are cut into single windows, which are grouped as they are.
 """
 
 from __future__ import annotations
@@ -76,55 +76,66 @@ def _anchors(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, anchor long")
 
 
-def _runs(flagged: DataFrame, size: int) -> DataFrame:
-    """The words of all runs with an anchor that other documents have: doc_id, start, anchor, run."""
+def _windows(found: list[bytes], start: int, count: int, size: int) -> Iterator[tuple[int, bytes]]:
+    for i in range(start, start + count):
+        yield i, hashlib.blake2b(b" ".join(found[i : i + size]), digest_size=16).digest()
+
+
+def _runs(flagged: DataFrame, size: int, crowded: bool) -> DataFrame:
+    """The runs with an anchor that other documents have: doc_id, start, anchor, run.
+
+    With crowded, the single windows of crowded anchors instead, under a 128-bit
+    hash of their words: doc_id, start, window.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches):
-            shared = [set(x) for x in block.column("shared").to_pylist()]
-            crowded = [set(x) for x in block.column("crowded").to_pylist()]
+            shared, split = ([set(x) for x in block.column(c).to_pylist()] for c in ("shared_", "crowded_"))
             texts, docs = block.column("text").to_pylist(), block.column("doc_id").to_pylist()
             out, at, found = [], -1, []
             row, start, count, anchor = anchored_runs(block.column("text"), size)
             for r, s, n, a in zip(row.tolist(), start.tolist(), count.tolist(), anchor.view(np.int64).tolist()):
-                if a not in shared[r]:
+                if a not in shared[r] or (a in split[r]) != crowded:
                     continue
                 if r != at:
                     at, found = r, _WORD.findall(texts[r].encode())
-                if a in crowded[r]:
-                    for i in range(s, s + n):
-                        text = b" ".join(found[i : i + size])
-                        out.append((docs[r], i, int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True), text.decode()))
+                if crowded:
+                    out += ((docs[r], *window) for window in _windows(found, s, n, size))
                 else:
                     out.append((docs[r], s, a, b" ".join(found[s : s + n + size - 1]).decode()))
-            columns = list(zip(*out)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))], ["doc_id", "start", "anchor", "run"])
+            columns = list(zip(*out)) or [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
-    return flagged.select("doc_id", "text", "shared", "crowded").mapInArrow(run, "doc_id long, start long, anchor long, run string")
+    types = {"doc_id": pa.int64(), "start": pa.int64()} | ({"window": pa.binary()} if crowded else {"anchor": pa.int64(), "run": pa.string()})
+    return flagged.mapInArrow(run, "doc_id long, start long, " + ("window binary" if crowded else "anchor long, run string"))
 
 
-def _first_documents(references: DataFrame, size: int) -> DataFrame:
-    """For each distinct run: anchor, name (a hash of the run), and per window the first document that has it."""
+def _search_shards(runs: DataFrame, size: int) -> DataFrame:
+    """Windows that an earlier document has: doc_id, starts. Each anchor is a shard, read in one go."""
 
     def shard(rows: list[tuple]) -> Iterator[tuple]:
-        if len(rows) == 1:
-            anchor, run, first, name = rows[0]
-            yield anchor, name, [first] * (run.count(" ") + 2 - size)
-            return
-        automaton = SuffixAutomaton()
-        for _, run, first, _ in rows:
-            automaton.add(run.split(" "), first)
-        for anchor, run, _, name in rows:
-            yield anchor, name, automaton.first_references(run.split(" "), size)
+        texts: dict[str, int] = {}
+        for doc, _, _, run in rows:
+            texts[run] = min(doc, texts.get(run, doc))
+        if len(texts) == 1:
+            firsts = {run: [first] * (run.count(" ") + 2 - size) for run, first in texts.items()}
+        else:
+            automaton = SuffixAutomaton()
+            for run, first in texts.items():
+                automaton.add(run.split(" "), first)
+            firsts = {run: automaton.first_references(run.split(" "), size) for run in texts}
+        for doc, start, _, run in rows:
+            if starts := [start + i for i, first in enumerate(firsts[run]) if first < doc]:
+                yield doc, starts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["anchor", "name", "firsts"])
+            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["doc_id", "starts"])
 
         waiting, out = [], []
         for rows in batches:
             for row in zip(*(c.to_pylist() for c in rows.columns)):
-                if waiting and waiting[0][0] != row[0]:
+                if waiting and waiting[0][2] != row[2]:
                     out += shard(waiting)
                     waiting = []
                     if len(out) > 10_000:
@@ -133,8 +144,7 @@ def _first_documents(references: DataFrame, size: int) -> DataFrame:
                 waiting.append(row)
         yield batch(out + [*(shard(waiting) if waiting else ())])
 
-    dealt = references.select("anchor", "run", "first", "name").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(run, "anchor long, name long, firsts array<long>")
+    return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, starts array<long>")
 
 
 def find_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -143,21 +153,32 @@ def find_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     starts lists the first words of these windows, counted from 0. Repeats within
     one document don't count. Rows with null doc_id or text have none.
     """
-    documents = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    anchors = _anchors(documents, size).repartition("anchor")
+    documents = documents.where("doc_id is not null")
+    # The filter, always true here, makes both uses below the same to Spark, which then moves the anchors once.
+    anchors = _anchors(documents.select("doc_id", "text"), size).where("anchor is not null and doc_id is not null").repartition("anchor")
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("runs"))
     common = common.where("first < last").select("anchor", (F.col("runs") > SHARD_RUNS).alias("crowded"))
-    flags = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
-    runs = _runs(documents.join(flags, "doc_id"), size)
-
-    references = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    firsts = _first_documents(references.withColumn("name", F.xxhash64("run")), size)
-    places = runs.select("doc_id", "start", "anchor", F.xxhash64("run").alias("name"))
-    earlier = F.filter(F.transform("firsts", lambda x, i: F.when(x < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
-    found = places.join(firsts, ["anchor", "name"]).select("doc_id", earlier.alias("starts")).where(F.size("starts") > 0)
+    flags = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared_"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded_"))
+    flagged = documents.join(flags, "doc_id")
+
+    windows = _runs(flagged.where(F.size("crowded_") > 0), size, crowded=True)
+    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    single = windows.join(firsts, "window").where("first < doc_id").select("doc_id", F.array("start").alias("starts"))
+    found = _search_shards(_runs(flagged, size, crowded=False), size).union(single)
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
+def _with_repeats(documents: DataFrame, size: int) -> DataFrame:
+    """Documents with starts_ as last column.
+
+    Every join here deals the same columns out by doc_id, so Spark moves the
+    texts once.
+    """
+    found = find_repeats(documents, size).withColumnRenamed("starts", "starts_")
+    joined = documents.where("doc_id is not null").join(found, "doc_id", "left").select(*documents.columns, "starts_")
+    return joined.union(documents.where("doc_id is null").withColumn("starts_", F.lit(None).cast("array<long>")))
+
+
 def kept_words(text: str | None, starts: list[int] | None, size: int) -> tuple[list[bytes], int]:
     """The words outside the windows that begin at starts, and how many words there were."""
     found = _WORD.findall((text or "").encode())
@@ -186,8 +207,7 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             field = block.schema.field("text")
             yield block.set_column(block.schema.get_field_index("text"), field, pa.array(texts, field.type)).drop_columns(["starts_"]).filter(gone)
 
-    found = find_repeats(documents, size).withColumnRenamed("starts", "starts_")
-    return documents.join(found, "doc_id", "left").select(*documents.columns, "starts_").mapInArrow(run, documents.schema)
+    return _with_repeats(documents, size).mapInArrow(run, documents.schema)
 
 
 def repeat_digests(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -195,14 +215,13 @@ def repeat_digests(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches):
-            found = [kept_words(t, s, size) for t, s in zip(block.column("text").to_pylist(), block.column("starts").to_pylist())]
+            found = [kept_words(t, s, size) for t, s in zip(block.column("text").to_pylist(), block.column("starts_").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([n for _, n in found], pa.int64()), pa.array([n - len(k) for k, n in found], pa.int64()), pa.array([hashlib.sha256(b" ".join(k)).hexdigest() for k, _ in found], pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_sha256"],
             )
 
-    documents = documents.select("doc_id", "text")
-    return documents.join(find_repeats(documents, size), "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return _with_repeats(documents.select("doc_id", "text"), size).mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
