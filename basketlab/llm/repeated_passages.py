@@ -33,8 +33,8 @@ from basketlab.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 5
-SHARD_RUNS = 2000
-"""Runs that a shard may have before its anchor is split into windows."""
+SHARD_RUNS = 20_000
+"""Runs that a shard may have before its anchor is split into windows; an automaton of so many takes about 200 MB."""
 RUN_WINDOWS = 64
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
