@@ -3,12 +3,14 @@
 MLlib has no AdaBoost, so this is a small estimator on DataFrame
 aggregates. With labels coded y = +1 / -1:
 
-1. Each feature is cut once at approximate quantiles into at most
-   ``max_bins`` bins (Bucketizer, JVM side) and the bin numbers are cached.
+1. Each feature is cut once into at most ``max_bins`` bins: between its
+   values where it has few, so that a rare 0/1 indicator keeps its cut,
+   else at approximate quantiles. The bin numbers are cached in blocks.
 2. Each round runs one Spark job that sums row weights by
-   (feature, bin, label). The driver receives only that small histogram
-   and picks the stump (feature, cut) with the lowest weighted Gini
-   impurity, ties going to the lower feature index and then the lower cut.
+   (feature, bin, label), block by block with array operations. The driver
+   receives one small histogram per booster and picks the stump (feature,
+   cut) with the lowest weighted Gini impurity, ties going to the lower
+   feature index and then the lower cut.
 3. Each leaf scores h = 0.5 * ln(p / (1 - p)), p being its weighted share
    of label 1, clipped away from 0 and 1.
 4. A row's weight is exp(-learning_rate * y * F(x)), F(x) being the sum of
@@ -32,6 +34,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -43,10 +46,21 @@ MAX_EXP = 700.0
 
 def quantile_cuts(df: DataFrame, cols: list[str], max_bins: int = 32,
                   rel_err: float = 0.001) -> list[list[float]]:
-    """Distinct approximate quantiles per column: at most max_bins - 1 cuts."""
+    """At most max_bins - 1 cuts per column.
+
+    A column of at most max_bins values is cut at each value but the lowest,
+    however rare; others are cut at distinct approximate quantiles.
+    """
+    # Sets are gathered only for columns that an estimate shows to have few values.
+    few = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
+    small = [c for c in cols if few[c] <= 2 * max_bins]
+    values = df.agg(*[F.sort_array(F.collect_set(F.col(c).cast("double"))).alias(c)
+                      for c in small]).first() if small else {}
+    exact = {c: values[c][1:] or values[c] or [0.0] for c in small if len(values[c]) <= max_bins}
+    rest = [c for c in cols if c not in exact]
     probs = [i / max_bins for i in range(1, max_bins)]
-    qs = df.approxQuantile(cols, probs, rel_err)
-    return [sorted({float(v) for v in q}) for q in qs]
+    found = dict(zip(rest, df.approxQuantile(rest, probs, rel_err))) if rest else {}
+    return [exact[c] if c in exact else sorted({float(v) for v in found[c]}) for c in cols]
 
 
 def bin_columns(df: DataFrame, cols: list[str], cuts: list[list[float]],
@@ -193,6 +207,65 @@ def best_stump(hist: np.ndarray, offsets: list[int]) -> tuple[Stump, float]:
     return Stump(f, cut, left, right), err
 
 
+def _binned_blocks(df: DataFrame, features: list[str], cuts: dict[int, list[list[float]]],
+                   label: str, group: str | None) -> DataFrame:
+    """Rows as blocks of one group: labels and flat bin numbers as bytes."""
+    offsets = {g: np.array(_offsets(c)[:-1]) for g, c in cuts.items()}
+
+    def run(batches):
+        for batch in batches:
+            values = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            for g in np.unique(values[1]):
+                rows = values[1] == g
+                if int(g) not in cuts:
+                    continue
+                bins = np.stack([np.searchsorted(np.array(c), v[rows], side="right")
+                                 for c, v in zip(cuts[int(g)], values[2:])], axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(g)], pa.int32()),
+                     pa.array([values[0][rows].astype(np.int8).tobytes()]),
+                     pa.array([(bins + offsets[int(g)]).astype(np.int32).tobytes()])],
+                    ["group", "labels", "bins"])
+
+    group_col = F.col(group) if group else F.lit(0)
+    return df.select(F.col(label).cast("int").alias("y"), group_col.cast("int").alias("g"),
+                     *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)]
+                     ).mapInArrow(run, "group int, labels binary, bins binary")
+
+
+def _histograms(blocks: DataFrame, width: int, models: list[tuple]) -> dict[int, np.ndarray]:
+    """Per model (group, rate, shift, scores) its row weights by flat bin and label,
+    and behind them the largest log-weight."""
+    def partial(batches):
+        sums = {}
+        for batch in batches:
+            for g, labels, bins in zip(*(c.to_pylist() for c in batch.columns)):
+                y = np.frombuffer(labels, np.int8).astype(np.int64)
+                index = np.frombuffer(bins, np.int32).reshape(len(y), width)
+                for m, (group, rate, shift, scores) in enumerate(models):
+                    if group != g:
+                        continue
+                    log_weight = -rate * (2 * y - 1) * scores[index].sum(axis=1)
+                    weight = np.exp(np.minimum(log_weight - shift, MAX_EXP))
+                    hist = np.bincount((2 * index + y[:, None]).ravel(), np.repeat(weight, width),
+                                       2 * len(scores))
+                    known = sums.get(m)
+                    top = max(log_weight.max(), known[-1] if known is not None else -math.inf)
+                    sums[m] = np.append(hist + (known[:-1] if known is not None else 0), top)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
+            ["m", "hist"])
+
+    def total(table: pa.Table) -> pa.Table:
+        parts = np.stack([np.frombuffer(x) for x in table.column("hist").to_pylist()])
+        out = np.append(parts[:, :-1].sum(axis=0), parts[:, -1].max())
+        return pa.table({"m": table.column("m")[:1], "hist": pa.array([out.tobytes()])})
+
+    rows = (blocks.mapInArrow(partial, "m int, hist binary")
+            .groupBy("m").applyInArrow(total, "m int, hist binary").collect())
+    return {r["m"]: np.frombuffer(r["hist"]) for r in rows}
+
+
 def fit_boosters(df: DataFrame, features: list[str], specs: list[BoosterSpec],
                  label: str = "label", group: str | None = None,
                  max_bins: int = 32) -> dict[str, BoostedStumps]:
@@ -200,58 +273,25 @@ def fit_boosters(df: DataFrame, features: list[str], specs: list[BoosterSpec],
 
     ``group`` names an integer column; a booster trains on the rows whose
     group equals its ``group`` (every row is group 0 when no column is
-    named). Rows must carry no NULL features. Bins are cut once over all
-    rows, so boosters of different groups share one binning.
+    named), and bins are cut over these rows alone. Rows must carry no NULL
+    features.
     """
-    cuts = quantile_cuts(df, features, max_bins)
-    offs = _offsets(cuts)
-    n_flat = offs[-1]
-    group_col = F.col(group) if group else F.lit(0)
-    binned = bin_columns(df, features, cuts).select(
-        (F.col(label).cast("int") * 2 - 1).alias("_y"), group_col.cast("int").alias("_group"),
-        flat_index("_bins", offs).alias("_idx"))
-    binned = binned.persist(StorageLevel.MEMORY_AND_DISK)
-
-    boosters = {s.key: BoostedStumps(features, cuts, [], s.learning_rate) for s in specs}
-    scores = {s.key: np.zeros(n_flat) for s in specs}
+    cuts = {g: quantile_cuts(df.where(F.col(group) == g) if group else df, features, max_bins)
+            for g in sorted({s.group for s in specs})}
+    blocks = _binned_blocks(df, features, cuts, label, group).persist(StorageLevel.MEMORY_AND_DISK)
+    boosters = {s.key: BoostedStumps(features, cuts[s.group], [], s.learning_rate) for s in specs}
+    scores = {s.key: np.zeros(_offsets(cuts[s.group])[-1]) for s in specs}
     shift = {s.key: 0.0 for s in specs}
     active = [s for s in specs if s.n_estimators > 0]
-    model_type = "array<struct<lr:double,group:int,shift:double,s:array<double>>>"
     try:
         while active:
-            payload = [{"lr": s.learning_rate, "group": s.group,
-                        "shift": shift[s.key], "s": scores[s.key].tolist()}
-                       for s in active]
-            models = F.from_json(F.lit(json.dumps(payload)), model_type)
-            # Log-weight of the row under every booster (NULL for boosters of
-            # other groups); the literal score arrays are read in place.
-            log_weights = F.transform(models, lambda mo: F.when(
-                F.col("_group") == mo["group"],
-                -mo["lr"] * F.col("_y") * _score_of(F.col("_idx"), mo["s"])))
-            shifts = F.transform(models, lambda mo: mo["shift"])
-            per_model = (binned.select("_y", "_idx", shifts.alias("_shift"),
-                                       F.posexplode(log_weights).alias("m", "_lw"))
-                         .where(F.col("_lw").isNotNull()))
-            weight = F.exp(F.least(F.col("_lw") - F.element_at("_shift", F.col("m") + 1),
-                                   F.lit(MAX_EXP)))
-            hist = (per_model.select("m", "_y", "_lw", weight.alias("_w"),
-                                     F.explode("_idx").alias("i"))
-                    .groupBy("m", "i", "_y").agg(F.sum("_w").alias("w"),
-                                                 F.max("_lw").alias("lw")))
-            # At most boosters x bins x 2 rows reach the driver, as Arrow columns.
-            table = hist.toArrow()
-            m_ = table.column("m").to_numpy()
-            i_ = table.column("i").to_numpy()
-            y_ = (table.column("_y").to_numpy() + 1) // 2
-            w_ = table.column("w").to_numpy()
-            lw_ = table.column("lw").to_numpy()
-            grids = np.zeros((len(active), n_flat, 2))
-            np.add.at(grids, (m_, i_, y_), w_)
-            top = np.full(len(active), -math.inf)
-            np.maximum.at(top, m_, lw_)
+            found = _histograms(blocks, len(features), [
+                (s.group, s.learning_rate, shift[s.key], scores[s.key]) for s in active])
             still = []
             for i, spec in enumerate(active):
-                stump, err = best_stump(grids[i], offs)
+                offs = _offsets(cuts[spec.group])
+                hist = found.get(i, np.zeros(2 * offs[-1] + 1))
+                stump, err = best_stump(hist[:-1].reshape(-1, 2), offs)
                 model = boosters[spec.key]
                 model.stumps.append(stump)
                 if stump.feature >= 0:
@@ -261,12 +301,12 @@ def fit_boosters(df: DataFrame, features: list[str], specs: list[BoosterSpec],
                 # Next round's exponent shift: an upper bound of the largest
                 # log-weight, so weights stay finite whatever the round.
                 step = spec.learning_rate * max(abs(stump.left), abs(stump.right))
-                shift[spec.key] = (top[i] if top[i] > -math.inf else 0.0) + step
+                shift[spec.key] = float(hist[-1]) + step
                 if len(model.stumps) < spec.n_estimators and err > 0 and stump.feature >= 0:
                     still.append(spec)
             active = still
     finally:
-        binned.unpersist()
+        blocks.unpersist()
     return boosters
 
 
@@ -282,30 +322,28 @@ def score_boosters(df: DataFrame, boosters: dict[str, tuple[BoostedStumps, int]]
                    group: str, label: str = "label") -> DataFrame:
     """Confusion counts of several boosters, each on the rows of its group.
 
-    ``boosters`` maps a key to (booster, group); all boosters must share
-    one binning (as those of one :func:`fit_boosters` call do). One job
-    scores every booster: rows carry the decision of each booster of
-    their group, then counts are summed per key.
+    ``boosters`` maps a key to (booster, group); boosters of one group must
+    share one binning (as those of one :func:`fit_boosters` call do).
     """
-    first = next(iter(boosters.values()))[0]
-    offs = _offsets(first.cuts)
-    keys = list(boosters)
-    payload = [{"group": g, "m": max(len(b.stumps), 1), "s": b.bin_scores()}
-               for b, g in boosters.values()]
-    models = F.from_json(F.lit(json.dumps(payload)),
-                         "array<struct<group:int,m:int,s:array<double>>>")
-    binned = bin_columns(df, first.features, first.cuts).select(
-        F.col(label).cast("int").alias("_y"), F.col(group).cast("int").alias("_g"),
-        flat_index("_bins", offs).alias("_idx"))
-    decisions = F.transform(models, lambda mo: F.when(
-        F.col("_g") == mo["group"], _score_of(F.col("_idx"), mo["s"])))
-    per = binned.select("_y", F.posexplode(decisions).alias("k", "_d")).where(
-        F.col("_d").isNotNull())
-    pred = F.col("_d") > 0
-    counts = per.groupBy("k").agg(
-        F.count_if(pred & (F.col("_y") == 1)).alias("tp"),
-        F.count_if(pred & (F.col("_y") == 0)).alias("fp"),
-        F.count_if(~pred & (F.col("_y") == 1)).alias("fn"),
-        F.count_if(~pred & (F.col("_y") == 0)).alias("tn"))
-    names = F.from_json(F.lit(json.dumps(keys)), "array<string>")
-    return counts.select(F.element_at(names, F.col("k") + 1).alias("key"), "tp", "fp", "fn", "tn")
+    cuts = {g: b.cuts for b, g in boosters.values()}
+    features = next(iter(boosters.values()))[0].features
+    models = [(key, g, np.array(b.bin_scores())) for key, (b, g) in boosters.items()]
+
+    def count(batches):
+        for batch in batches:
+            out = []
+            for g, labels, bins in zip(*(c.to_pylist() for c in batch.columns)):
+                y = np.frombuffer(labels, np.int8) == 1
+                index = np.frombuffer(bins, np.int32).reshape(len(y), len(features))
+                for key, group_, scores in models:
+                    if group_ == g:
+                        said = scores[index].sum(axis=1) > 0
+                        out.append((key, *(int(n.sum()) for n in (said & y, said & ~y, ~said & y, ~said & ~y))))
+            columns = list(zip(*out)) or [[]] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
+                ["key", "tp", "fp", "fn", "tn"])
+
+    counted = _binned_blocks(df, features, cuts, label, group).mapInArrow(
+        count, "key string, tp long, fp long, fn long, tn long")
+    return counted.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "fn", "tn")])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.columns import WEEKDAY_NAMES, weekday_name
+from basketlab.session import ensure_checkpoint_dir
 
 HOURS = list(range(24))
 
@@ -117,25 +118,26 @@ def reorder_rate_by_aisle(line_products: DataFrame, aisles: DataFrame) -> DataFr
     return _reorder_rate_by(line_products, aisles, "aisle_id", "aisle")
 
 
-#: Order attributes with small value domains that value_counts accepts.
-ORDER_ATTRIBUTES = ("eval_set", "order_number", "order_dow", "order_hour_of_day",
-                    "days_since_prior_order")
-
-
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Frequency of each non-null value, ranked by count desc then value.
 
-    Meant for order attributes, whose domains are small (a day, an hour, a
-    gap capped at 30, an order number); keys are rejected because ranking
-    all their values would be a global sort in one task.
+    Works for columns with any number of values: they are sorted over all
+    tasks, and a value's rank is its place in its partition behind the sizes
+    of the partitions before. The sorted counts are checkpointed, so that
+    places and sizes are of the same partitions.
     """
-    if col not in ORDER_ATTRIBUTES:
-        raise ValueError(f"value_counts takes one of {ORDER_ATTRIBUTES}, not {col!r}")
+    ensure_checkpoint_dir(df.sparkSession)
     counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value"))
-              .agg(F.count(F.lit(1)).alias("count")))
-    # The ranking window sees one row per distinct value of one attribute.
-    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("value")))
-    return counts.select(rank.cast("int").alias("rank"), "value", "count")
+              .agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), F.asc("value"))
+              .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_at", 33)
+    sizes = counts.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition of the sort.
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return (counts.join(F.broadcast(offsets), part == F.col("_part"))
+            .select(rank.cast("int").alias("rank"), "value", "count"))
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from basketlab.operators.lines import order_details, train_pairs, user_cohort
 from basketlab.plans.sql_common import CANONICAL_EVAL_SET, DETAILS_CTE
 from basketlab.session import new_run_dir
 from basketlab.sources.schemas import FEATURE_TABLE
-from basketlab.sources.tables import BasketTables, csv_sink, read_feature_table
+from basketlab.sources.tables import BasketTables, contents_id, csv_sink, read_feature_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> BasketTables:
@@ -165,16 +165,17 @@ def save_feature_table(spark: SparkSession, tables: BasketTables, out_dir: str,
     return spark.read.schema(FEATURE_TABLE).parquet(out_dir)
 
 
-_SAVED: dict[tuple[str, str], str] = {}
+_SAVED: dict[tuple[str, str, int], str] = {}
 
 
 def saved_feature_table(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """The feature table of ``data_dir``, built and saved once per application.
 
     Later modelling steps in the same application read the saved files
-    instead of rebuilding the features; ``refresh`` forces a rebuild.
+    instead of rebuilding the features, as long as the tables' files are the
+    same; ``refresh`` forces a rebuild.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, contents_id(spark, data_dir))
     if refresh or key not in _SAVED:
         out = new_run_dir(spark, "reorder_feature_table")
         save_feature_table(spark, _tables(spark, data_dir), out)

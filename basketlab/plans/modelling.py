@@ -27,7 +27,7 @@ from basketlab.operators.selection import compare_classifiers, cv_boosted_f1
 from basketlab.plans.features import FEATURE_CTES, model_dataset
 from basketlab.session import new_run_dir
 from basketlab.sources.schemas import KEYS, RAW_FEATURES
-from basketlab.sources.tables import BasketTables
+from basketlab.sources.tables import BasketTables, contents_id
 
 SEED = 42
 TEST_FRACTION = 0.25
@@ -205,12 +205,12 @@ IMPORTANCE_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()),
 ])
 
-_STATE: dict[tuple[str, str, str], object] = {}
+_STATE: dict[tuple[str, str, int, str], object] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, what: str, build):
-    """Compute ``what`` once per application and data folder."""
-    key = (spark.sparkContext.applicationId, data_dir, what)
+    """Compute ``what`` once per application and state of the tables in the data folder."""
+    key = (spark.sparkContext.applicationId, data_dir, contents_id(spark, data_dir), what)
     if key not in _STATE:
         _STATE[key] = build()
     return _STATE[key]

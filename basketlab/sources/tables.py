@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlab.sources.schemas import FEATURE_TABLE, SCHEMAS
 
@@ -18,6 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def contents_id(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a file of the shop tables is added, removed or rewritten."""
+    files = None
+    for name in ("products", "basket_orders", "order_products_prior", "order_products_train"):
+        found = read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = found if files is None else files.union(found)
+    total = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+    return int(files.distinct().agg(total).first()[0] or 0)
+
+
 @dataclass(frozen=True)
 class BasketTables:
     """The six input tables as lazily read DataFrames."""
@@ -30,8 +42,14 @@ class BasketTables:
     train: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "BasketTables":
+    def load(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet") -> "BasketTables":
+        """Load from ``<table>.parquet`` or, with fmt ``csv``, headered ``<table>.csv``.
+
+        CSV columns are matched by name; one that a file lacks is NULL.
+        """
         def read(name: str) -> DataFrame:
+            if fmt == "csv":
+                return read_csv_table(spark, data_dir, name)
             return read_table(spark, data_dir, name)
 
         return cls(read("aisles"), read("departments"), read("products"),
@@ -53,6 +71,16 @@ def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.schema(schema).csv(path)
 
 
+def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read headered ``<name>.csv`` with the table's declared column types, spaces in text kept."""
+    path = f"{data_dir.rstrip('/')}/{name}.csv"
+    text = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return text.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType))
+        .alias(f.name) for f in SCHEMAS[name]])
+
+
 def csv_sink(df: DataFrame, path: str) -> str:
     """Write ``df`` as headered CSV files (no index column) to a new folder."""
     df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)

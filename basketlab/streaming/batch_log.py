@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,13 +26,12 @@ class BatchLog:
         """batch id -> committed attempt folder."""
         try:
             rows = self.spark.read.text(f"{self.root}/_commits").collect()
-        except Exception:  # no commit yet
-            return {}
-        out = {}
-        for r in rows:
-            d = json.loads(r.value)
-            out[int(d["batch"])] = d["attempt"]
-        return out
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}  # no commit yet
+        marks = sorted((int(d["batch"]), d["attempt"]) for d in (json.loads(r.value) for r in rows))
+        return dict(marks)
 
     def write(self, batch_id: int, parts: dict[str, DataFrame]) -> bool:
         """Write and commit the parts of one batch; False if already committed."""
@@ -41,8 +41,9 @@ class BatchLog:
         for name, df in parts.items():
             df.write.parquet(f"{attempt}/{name}")
         marker = json.dumps({"batch": batch_id, "attempt": attempt})
-        self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.text(
-            f"{self.root}/_commits/batch={batch_id}")
+        # Appending lets a replay finish a commit that a crash left without its file.
+        self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode(
+            "append").text(f"{self.root}/_commits/batch={batch_id}")
         return True
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Streaming jobs over landing folders that receive table files in arrival
-(``loaded_at``) order.
+"""Streaming jobs over landing folders that receive table files.
 
 Common pattern: read the folder as a file stream (one file per trigger,
-oldest first), drop exact repeated deliveries with a ``loaded_at``
-watermark (repeats are identical, arrival time included, so they meet
-within the watermark and the de-duplication state stays bounded), then
-join, aggregate and write through a checkpoint. ``run_available`` drains
-what is in the folder and stops; running it again after a stop resumes
-from the checkpoint, so nothing is lost or counted twice.
+oldest first), drop exact repeated deliveries, then join, aggregate and write
+through a checkpoint. ``run_available`` drains what is in the folder and stops;
+running it again after a stop resumes from the checkpoint, so nothing is lost
+or counted twice.
+
+No watermark is set: a repeat is recognised and a line finds its order however
+late either arrives. The state therefore holds every row seen. It lives in
+RocksDB on the executors' disks and in the checkpoint, not in memory, and is
+dealt out by key.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ from basketlab.functions.columns import EVAL_SETS, canonical_eval_set, weekday_n
 from basketlab.sources.schemas import LINES, ORDERS, ORDER_COLUMNS
 from basketlab.streaming.batch_log import BatchLog
 
-#: Exact repeats arrive together, so a short watermark bounds the state.
-REPEAT_WATERMARK = "1 hour"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
@@ -33,12 +35,18 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
 
 def drop_repeats(stream: DataFrame) -> DataFrame:
     """Drop exact repeated deliveries (identical rows, arrival time included)."""
-    return stream.withWatermark("loaded_at", REPEAT_WATERMARK).dropDuplicates(stream.columns)
+    return stream.dropDuplicates(stream.columns)
 
 
 def run_available(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (resumable)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    conf = SparkSession.getActiveSession().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
@@ -213,32 +221,22 @@ USER_FEATURES = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-#: How far apart a line and its order may arrive, either way round.
-LINE_BEFORE_ORDER = "1 day"
-LINE_AFTER_ORDER = "30 days"
-
 
 def user_features_stream(spark: SparkSession, orders_landing: str, lines_landing: str,
                          out_root: str) -> None:
     """Maintain per-user habit features as orders and prior lines arrive.
 
     A stream-stream join pairs each line with its order once both have
-    arrived, in either order, within the stated arrival window (the
-    watermarks bound the join state). Each batch appends its joined lines
+    arrived, in either order and however far apart. Each batch appends its joined lines
     and upserts the features of the users it touched, recomputed over all
     of their joined lines.
     """
     from basketlab.operators.features import user_features
 
     log = BatchLog(spark, f"{out_root}/log")
-    orders = drop_repeats(read_landing(spark, orders_landing, ORDERS)).select(
-        *ORDER_COLUMNS, F.col("loaded_at").alias("order_loaded_at"))
-    lines = drop_repeats(read_landing(spark, lines_landing, LINES)).withColumnRenamed(
-        "order_id", "line_order_id")
-    joined = lines.join(orders, F.expr(
-        f"""line_order_id = order_id AND
-            loaded_at >= order_loaded_at - INTERVAL {LINE_BEFORE_ORDER} AND
-            loaded_at <= order_loaded_at + INTERVAL {LINE_AFTER_ORDER}"""))
+    orders = drop_repeats(read_landing(spark, orders_landing, ORDERS)).select(*ORDER_COLUMNS)
+    lines = drop_repeats(read_landing(spark, lines_landing, LINES))
+    joined = lines.join(orders, "order_id")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         new = df.select(*[f.name for f in JOINED_LINES.fields]).distinct()

@@ -50,9 +50,11 @@ def test_matrix_has_every_hour_column(spark, small_dir):
     assert m.columns == ["day", "position"] + [f"hour_{h}" for h in range(24)]
 
 
-def test_value_counts_rejects_keys(spark, small_dir):
-    with pytest.raises(ValueError):
-        ex.value_counts(spark, small_dir, "order_id")
+def test_value_counts_ranks_keys_too(spark, small_dir):
+    sql = """SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INT) AS rank,
+                    user_id AS value, count(*) AS count
+             FROM (SELECT DISTINCT * FROM basket_orders) GROUP BY user_id"""
+    assert assert_same_rows(ex.value_counts(spark, small_dir, "user_id"), sql, small_dir) > 50
 
 
 def test_exploration_report_sections(spark, small_dir):
