@@ -5,26 +5,22 @@ aggregates. With labels coded y = +1 / -1:
 
 1. Each feature is cut once into at most ``max_bins`` bins: between its
    values where it has few, so that a rare 0/1 indicator keeps its cut,
-   else at approximate quantiles. The bin numbers are cached in blocks.
-2. Each round runs one Spark job that sums row weights by
-   (feature, bin, label), block by block with array operations. The driver
-   receives one small histogram per booster and picks the stump (feature,
-   cut) with the lowest weighted Gini impurity, ties going to the lower
-   feature index and then the lower cut.
+   else at quantiles.
+2. Each round sums row weights by (feature, bin, label) and picks the
+   stump (feature, cut) with the lowest weighted Gini impurity, ties going
+   to the lower feature index and then the lower cut.
 3. Each leaf scores h = 0.5 * ln(p / (1 - p)), p being its weighted share
    of label 1, clipped away from 0 and 1.
 4. A row's weight is exp(-learning_rate * y * F(x)), F(x) being the sum of
    the leaf scores of the row's bins so far. Stumps add up per feature, so
-   F is kept as one score-per-bin array per feature and the plan of a
-   round has the same size in round 1 and round 200.
+   a model scores with one score-per-bin array per feature.
 5. The decision is F(x) > 0; the probability of label 1 is
    sigmoid(2 * F(x) / M) for M stumps; a feature's importance is its share
    of the stumps that split. A perfect stump stops the boosting early.
 
-Several independent boosters (for example one per cross-validation fold
-and learning rate) are fitted in the same jobs: each row carries the
-weight of every booster it trains, so a grid of 15 boosters costs one job
-per round, not fifteen.
+A booster is fitted on a sample of bounded size in one task, and several
+independent ones (for example one per cross-validation fold and learning
+rate) in as many tasks of one job. Scoring covers all rows, as Spark columns.
 """
 
 from __future__ import annotations
@@ -35,32 +31,25 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPS = np.finfo(np.float64).eps
-MAX_EXP = 700.0
+FIT_ROWS = 200_000
+"""Rows that a booster is fitted on, about; with 40 features they take 64 MB."""
 
 
-def quantile_cuts(df: DataFrame, cols: list[str], max_bins: int = 32,
-                  rel_err: float = 0.001) -> list[list[float]]:
-    """At most max_bins - 1 cuts per column.
+def quantile_cuts(values: np.ndarray, max_bins: int = 32) -> list[float]:
+    """At most max_bins - 1 cuts of one feature.
 
-    A column of at most max_bins values is cut at each value but the lowest,
-    however rare; others are cut at distinct approximate quantiles.
+    A feature of at most max_bins values is cut at each value but the lowest,
+    however rare; others are cut at their distinct quantiles.
     """
-    # Sets are gathered only for columns that an estimate shows to have few values.
-    few = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    small = [c for c in cols if few[c] <= 2 * max_bins]
-    values = df.agg(*[F.sort_array(F.collect_set(F.col(c).cast("double"))).alias(c)
-                      for c in small]).first() if small else {}
-    exact = {c: values[c][1:] or values[c] or [0.0] for c in small if len(values[c]) <= max_bins}
-    rest = [c for c in cols if c not in exact]
-    probs = [i / max_bins for i in range(1, max_bins)]
-    found = dict(zip(rest, df.approxQuantile(rest, probs, rel_err))) if rest else {}
-    return [exact[c] if c in exact else sorted({float(v) for v in found[c]}) for c in cols]
+    found = np.unique(values)
+    if len(found) > max_bins:
+        return np.unique(np.quantile(values, np.arange(1, max_bins) / max_bins, method="inverted_cdf")).tolist()
+    return (found[1:] if len(found) > 1 else found).tolist() or [0.0]
 
 
 def bin_columns(df: DataFrame, cols: list[str], cuts: list[list[float]],
@@ -233,81 +222,59 @@ def _binned_blocks(df: DataFrame, features: list[str], cuts: dict[int, list[list
                      ).mapInArrow(run, "group int, labels binary, bins binary")
 
 
-def _histograms(blocks: DataFrame, width: int, models: list[tuple]) -> dict[int, np.ndarray]:
-    """Per model (group, rate, shift, scores) its row weights by flat bin and label,
-    and behind them the largest log-weight."""
-    def partial(batches):
-        sums = {}
-        for batch in batches:
-            for g, labels, bins in zip(*(c.to_pylist() for c in batch.columns)):
-                y = np.frombuffer(labels, np.int8).astype(np.int64)
-                index = np.frombuffer(bins, np.int32).reshape(len(y), width)
-                for m, (group, rate, shift, scores) in enumerate(models):
-                    if group != g:
-                        continue
-                    log_weight = -rate * (2 * y - 1) * scores[index].sum(axis=1)
-                    weight = np.exp(np.minimum(log_weight - shift, MAX_EXP))
-                    hist = np.bincount((2 * index + y[:, None]).ravel(), np.repeat(weight, width),
-                                       2 * len(scores))
-                    known = sums.get(m)
-                    top = max(log_weight.max(), known[-1] if known is not None else -math.inf)
-                    sums[m] = np.append(hist + (known[:-1] if known is not None else 0), top)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
-            ["m", "hist"])
-
-    def total(table: pa.Table) -> pa.Table:
-        parts = np.stack([np.frombuffer(x) for x in table.column("hist").to_pylist()])
-        out = np.append(parts[:, :-1].sum(axis=0), parts[:, -1].max())
-        return pa.table({"m": table.column("m")[:1], "hist": pa.array([out.tobytes()])})
-
-    rows = (blocks.mapInArrow(partial, "m int, hist binary")
-            .groupBy("m").applyInArrow(total, "m int, hist binary").collect())
-    return {r["m"]: np.frombuffer(r["hist"]) for r in rows}
+def boost(values: np.ndarray, labels: np.ndarray, rounds: int, rate: float,
+          max_bins: int) -> tuple[list[list[float]], list[Stump]]:
+    """Cuts and stumps of one booster over rows held in memory."""
+    cuts = [quantile_cuts(v, max_bins) for v in values.T]
+    offs = _offsets(cuts)
+    index = np.stack([np.searchsorted(c, v, side="right") + o
+                      for c, v, o in zip(cuts, values.T, offs)], axis=1)
+    cells, signs = (2 * index + labels[:, None]).ravel(), 2 * labels - 1
+    decision, stumps = np.zeros(len(labels)), []
+    while len(stumps) < rounds:
+        log_weight = -rate * signs * decision
+        weight = np.exp(log_weight - log_weight.max())
+        hist = np.bincount(cells, np.repeat(weight, len(cuts)), 2 * offs[-1])
+        stump, err = best_stump(hist.reshape(-1, 2), offs)
+        stumps.append(stump)
+        if stump.feature < 0 or err <= 0:
+            break
+        left = index[:, stump.feature] <= offs[stump.feature] + stump.cut
+        decision += np.where(left, stump.left, stump.right)
+    return cuts, stumps
 
 
 def fit_boosters(df: DataFrame, features: list[str], specs: list[BoosterSpec],
-                 label: str = "label", group: str | None = None,
-                 max_bins: int = 32) -> dict[str, BoostedStumps]:
-    """Fit several boosters over the same rows in shared per-round jobs.
+                 label: str = "label", group: str | None = None, max_bins: int = 32,
+                 fit_rows: int = FIT_ROWS) -> dict[str, BoostedStumps]:
+    """Fit several boosters in one job, each in a task of its own.
 
     ``group`` names an integer column; a booster trains on the rows whose
     group equals its ``group`` (every row is group 0 when no column is
-    named), and bins are cut over these rows alone. Rows must carry no NULL
-    features.
+    named). Of a group with more than about ``fit_rows`` rows, a part of that
+    size is drawn by a hash of the features. Rows must carry no NULL features.
     """
-    cuts = {g: quantile_cuts(df.where(F.col(group) == g) if group else df, features, max_bins)
-            for g in sorted({s.group for s in specs})}
-    blocks = _binned_blocks(df, features, cuts, label, group).persist(StorageLevel.MEMORY_AND_DISK)
-    boosters = {s.key: BoostedStumps(features, cuts[s.group], [], s.learning_rate) for s in specs}
-    scores = {s.key: np.zeros(_offsets(cuts[s.group])[-1]) for s in specs}
-    shift = {s.key: 0.0 for s in specs}
-    active = [s for s in specs if s.n_estimators > 0]
-    try:
-        while active:
-            found = _histograms(blocks, len(features), [
-                (s.group, s.learning_rate, shift[s.key], scores[s.key]) for s in active])
-            still = []
-            for i, spec in enumerate(active):
-                offs = _offsets(cuts[spec.group])
-                hist = found.get(i, np.zeros(2 * offs[-1] + 1))
-                stump, err = best_stump(hist[:-1].reshape(-1, 2), offs)
-                model = boosters[spec.key]
-                model.stumps.append(stump)
-                if stump.feature >= 0:
-                    lo, hi = offs[stump.feature], offs[stump.feature + 1]
-                    scores[spec.key][lo:lo + stump.cut + 1] += stump.left
-                    scores[spec.key][lo + stump.cut + 1:hi - 1] += stump.right
-                # Next round's exponent shift: an upper bound of the largest
-                # log-weight, so weights stay finite whatever the round.
-                step = spec.learning_rate * max(abs(stump.left), abs(stump.right))
-                shift[spec.key] = float(hist[-1]) + step
-                if len(model.stumps) < spec.n_estimators and err > 0 and stump.feature >= 0:
-                    still.append(spec)
-            active = still
-    finally:
-        blocks.unpersist()
-    return boosters
+    columns = [f"x{i}" for i in range(len(features))]
+    rows = df.select(F.col(label).cast("int").alias("y"), (F.col(group) if group else F.lit(0)).cast("int").alias("g"),
+                     *[F.col(c).cast("double").alias(x) for c, x in zip(features, columns)])
+    # One row per group, of which there are as many as folds.
+    parts = rows.groupBy("g").agg((F.lit(fit_rows) / F.count(F.lit(1)) * (1 << 30)).cast("long").alias("part"))
+    drawn = rows.join(F.broadcast(parts), "g").where(F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < F.col("part"))
+    known = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(s.group).alias("group")) for i, s in enumerate(specs)])
+    mine = F.transform(F.filter(known, lambda s: s["group"] == F.col("g")), lambda s: s["i"])
+
+    def fit(table: pa.Table) -> pa.Table:
+        spec = specs[table.column("spec")[0].as_py()]
+        values = np.stack([table.column(x).to_numpy() for x in columns], axis=1)
+        cuts, stumps = boost(values, table.column("y").to_numpy().astype(np.int64), spec.n_estimators,
+                             spec.learning_rate, max_bins)
+        model = BoostedStumps(features, cuts, stumps, spec.learning_rate)
+        return pa.table({"key": [spec.key], "model": [model.to_json()]})
+
+    fitted = (drawn.select("y", *columns, F.explode(mine).alias("spec")).groupBy("spec")
+              .applyInArrow(fit, "key string, model string").collect())
+    empty = {s.key: BoostedStumps(features, [[0.0]] * len(features), [], s.learning_rate) for s in specs}
+    return empty | {r["key"]: BoostedStumps.from_json(r["model"]) for r in fitted}
 
 
 def fit_adaboost(df: DataFrame, features: list[str], n_estimators: int = 50,
