@@ -37,6 +37,9 @@ CLASSIFIERS = ("logistic_regression", "decision_tree", "random_forest", "adaboos
                "gradient_boosting")
 NEURAL_NETWORK = "neural_network"
 
+FIT_TASK_ROWS = 20_000
+"""Training rows per task. Fits run hundreds of short jobs, which many small tasks would slow down."""
+
 _MODEL_CLASSES = {
     "logistic_regression": LogisticRegressionModel,
     "decision_tree": DecisionTreeClassificationModel,
@@ -162,6 +165,7 @@ def fit_reorder_classifier(df: DataFrame, classifier: str = "adaboost",
             est = make_estimator(classifier, n_rows, len(features), seed, params)
             assembled = VectorAssembler(inputCols=features, outputCol="features").transform(
                 scaled).select("features", F.col("label").cast("double").alias("label"))
+            assembled = assembled.coalesce(1 + n_rows // FIT_TASK_ROWS)
             model = est.fit(assembled)
     finally:
         scaled.unpersist()
