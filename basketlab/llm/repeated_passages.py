@@ -13,8 +13,10 @@ it, so a document falls into short runs with one anchor each.
 3. What an earlier document has is removed.
 
 The automata are not broadcast, as together they grow with the corpus; anchors
-deal them out. An anchor with very many runs would make too large a shard. Its
-runs are cut into single windows, which are grouped as they are.
+deal them out. An anchor with very many runs would make too large a shard. Of
+its runs, those that repeat an earlier document's run as a whole are found by
+joining equal runs; only the others are cut into single windows, which are
+grouped as they are.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ from basketlab.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 5
-SHARD_RUNS = 20_000
-"""Runs that a shard may have before its anchor is split into windows; an automaton of so many takes about 200 MB."""
+SHARD_RUNS = 2_000
+"""Runs that a shard may have before its anchor is split; an automaton of so many takes about 20 MB."""
 RUN_WINDOWS = 64
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -76,17 +78,8 @@ def _anchors(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, anchor long")
 
 
-def _windows(found: list[bytes], start: int, count: int, size: int) -> Iterator[tuple[int, bytes]]:
-    for i in range(start, start + count):
-        yield i, hashlib.blake2b(b" ".join(found[i : i + size]), digest_size=16).digest()
-
-
 def _runs(flagged: DataFrame, size: int, crowded: bool) -> DataFrame:
-    """The runs with an anchor that other documents have: doc_id, start, anchor, run.
-
-    With crowded, the single windows of crowded anchors instead, under a 128-bit
-    hash of their words: doc_id, start, window.
-    """
+    """The runs with an anchor that other documents have, of either the crowded anchors or the rest: doc_id, start, anchor, run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches):
@@ -99,15 +92,46 @@ def _runs(flagged: DataFrame, size: int, crowded: bool) -> DataFrame:
                     continue
                 if r != at:
                     at, found = r, _WORD.findall(texts[r].encode())
-                if crowded:
-                    out += ((docs[r], *window) for window in _windows(found, s, n, size))
-                else:
-                    out.append((docs[r], s, a, b" ".join(found[s : s + n + size - 1]).decode()))
+                out.append((docs[r], s, a, b" ".join(found[s : s + n + size - 1]).decode()))
             columns = list(zip(*out)) or [[]] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
-    types = {"doc_id": pa.int64(), "start": pa.int64()} | ({"window": pa.binary()} if crowded else {"anchor": pa.int64(), "run": pa.string()})
-    return flagged.mapInArrow(run, "doc_id long, start long, " + ("window binary" if crowded else "anchor long, run string"))
+    types = {"doc_id": pa.int64(), "start": pa.int64(), "anchor": pa.int64(), "run": pa.string()}
+    return flagged.mapInArrow(run, "doc_id long, start long, anchor long, run string")
+
+
+def _windows(runs: DataFrame, size: int) -> DataFrame:
+    """The single windows of runs, under a 128-bit hash of their words: doc_id, start, window."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, starts, hashes = [], [], []
+            for doc, start, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "run"))):
+                found = text.encode().split(b" ")
+                for i in range(len(found) - size + 1):
+                    docs.append(doc)
+                    starts.append(start + i)
+                    hashes.append(hashlib.blake2b(b" ".join(found[i : i + size]), digest_size=16).digest())
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(hashes, pa.binary())], ["doc_id", "start", "window"])
+
+    return runs.mapInArrow(run, "doc_id long, start long, window binary")
+
+
+def _search_crowded(runs: DataFrame, size: int) -> DataFrame:
+    """Windows that an earlier document has, for anchors of any number of runs: doc_id, starts.
+
+    A document loses every window of a run that an earlier one has too. Only the
+    first document with a run has to look for its windows in other runs.
+    """
+    runs = runs.select("doc_id", "start", "run")
+    known = runs.join(runs.groupBy("run").agg(F.min("doc_id").alias("first")), "run")
+    n_windows = F.size(F.split("run", " ")) - size + 1
+    whole = known.where("first < doc_id").select("doc_id", F.sequence("start", F.col("start") + n_windows - 1).alias("starts"))
+
+    windows = _windows(known.where("first = doc_id"), size)
+    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    single = windows.join(firsts, "window").where("first < doc_id").select("doc_id", F.array("start").alias("starts"))
+    return whole.union(single)
 
 
 def _search_shards(runs: DataFrame, size: int) -> DataFrame:
@@ -161,10 +185,8 @@ def find_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     flags = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared_"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded_"))
     flagged = documents.join(flags, "doc_id")
 
-    windows = _runs(flagged.where(F.size("crowded_") > 0), size, crowded=True)
-    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    single = windows.join(firsts, "window").where("first < doc_id").select("doc_id", F.array("start").alias("starts"))
-    found = _search_shards(_runs(flagged, size, crowded=False), size).union(single)
+    crowded = _search_crowded(_runs(flagged.where(F.size("crowded_") > 0), size, crowded=True), size)
+    found = _search_shards(_runs(flagged, size, crowded=False), size).union(crowded)
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
