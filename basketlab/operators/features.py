@@ -96,13 +96,11 @@ def user_product_features(details: DataFrame) -> DataFrame:
 
 
 def product_features(details: DataFrame) -> DataFrame:
-    """Per product over every user: orders, users, means over its lines."""
-    return details.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("product__total_orders"),
-        F.avg("add_to_cart_order").alias("product__add_to_cart_order_mean"),
-        F.count_distinct("user_id").alias("product__total_users"),
-        F.avg("reordered").alias("product__reordered_mean"),
-        F.avg("days_since_prior_order").alias("product__days_since_prior_order_mean"))
+    """Per product over every user: orders, users, means over its lines.
+
+    Summed up from the (user, product) pairs, so no line is copied for a distinct count.
+    """
+    return features_from_sums(product_sums(details))
 
 
 def product_category_features(features: DataFrame, products: DataFrame) -> DataFrame:
@@ -190,7 +188,7 @@ def product_sums(details: DataFrame) -> DataFrame:
 
 
 def features_from_sums(sums: DataFrame) -> DataFrame:
-    """The five product features of :func:`product_features` from product sums."""
+    """Orders, users and means of each product from its sums."""
     def mean(total: str, count: str) -> Column:
         return F.try_divide(F.col(total).cast("double"), F.col(count).cast("double"))
 

@@ -22,12 +22,12 @@ REACH_RSD = 0.02
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users and orders per product (HyperLogLog++).
 
-    One partially aggregated pass over the details; repeats never change a
+    One partially aggregated pass over the raw lines; repeats never change a
     sketch, so no de-duplication is needed for the estimates themselves.
     """
     t = BasketTables.load(spark, data_dir)
-    details = order_details(t.prior, t.orders)
-    return details.groupBy("product_id").agg(
+    owned = t.prior.select("order_id", "product_id").join(t.orders.select("order_id", "user_id"), "order_id")
+    return owned.groupBy("product_id").agg(
         F.greatest(F.approx_count_distinct("user_id", REACH_RSD), F.lit(1)).alias("approx_users"),
         F.greatest(F.approx_count_distinct("order_id", REACH_RSD), F.lit(1)).alias(
             "approx_orders"))

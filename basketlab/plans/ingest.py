@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlab.functions.columns import EVAL_SETS, canonical_eval_set
 from basketlab.session import shared_dir
@@ -102,60 +104,77 @@ def validate_tables(t: BasketTables) -> dict[str, DataFrame]:
     }
 
 
-def input_fingerprint(t: BasketTables) -> str:
-    """Row counts and order-independent hash sums of every table."""
-    parts = []
+def input_fingerprint(t: BasketTables) -> tuple[str, dict[str, int]]:
+    """A digest of the tables' row counts and order-independent hash sums, and the counts."""
+    parts, counts = [], {}
     for name, df in t.by_name().items():
         row = df.agg(F.count(F.lit(1)).alias("n"),
                      F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
         parts.append(f"{name}:{row.n}:{row.h}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+        counts[name] = row.n
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16], counts
 
 
-def _committed_attempt(spark: SparkSession, root: str) -> str | None:
+def committed_attempt(spark: SparkSession, root: str) -> str | None:
     """The attempt folder recorded as complete under ``root``, if any."""
     try:
-        return spark.read.text(f"{root}/_committed").first().value
-    except Exception:  # no marker yet: no complete run for this input
-        return None
+        row = spark.read.text(f"{root}/_committed").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no complete run for this input
+    return row.value if row else None
 
 
 def ingest_tables(spark: SparkSession, t: BasketTables, out_root: str) -> DataFrame:
-    """Write clean and quarantined tables plus a per-table summary, and
-    return the summary.
-
-    Runs for the same input share ``out_root/<fingerprint>``; each writes a
-    fresh attempt folder and records it in a ``_committed`` marker last, so
-    a re-run on the same input returns the recorded tables unchanged and an
-    interrupted run is simply superseded by the next attempt.
+    """Write the checked tables plus a per-table summary, and return the summary.
+
+    Each table is checked and written once, with its clean and its quarantined
+    rows in partitions of their own. Runs for the same input share
+    ``out_root/<fingerprint>``; each writes a fresh attempt folder and records
+    it in a ``_committed`` marker last, so a re-run on the same input returns
+    the recorded tables unchanged and an interrupted run is simply superseded
+    by the next attempt.
     """
-    root = f"{out_root.rstrip('/')}/{input_fingerprint(t)}"
-    done = _committed_attempt(spark, root)
+    fingerprint, rows_read = input_fingerprint(t)
+    root = f"{out_root.rstrip('/')}/{fingerprint}"
+    done = committed_attempt(spark, root)
     if done:
         return spark.read.parquet(f"{done}/_summary")
     attempt = f"{root}/attempt-{uuid.uuid4().hex[:12]}"
     summary = []
     for name, df in validate_tables(t).items():
-        clean_path, bad_path = f"{attempt}/clean/{name}", f"{attempt}/quarantine/{name}"
-        df.where(F.col("failed_rule").isNull()).drop("failed_rule").write.parquet(clean_path)
-        df.where(F.col("failed_rule").isNotNull()).write.parquet(bad_path)
-        rows_read = t.by_name()[name].count()
-        written = spark.read.parquet(clean_path).count()
-        quarantined = spark.read.parquet(bad_path).count()
-        summary.append((name, rows_read, rows_read - written - quarantined, quarantined,
+        df.withColumn("clean", F.col("failed_rule").isNull()).write.partitionBy("clean").parquet(
+            f"{attempt}/{name}")
+        counts = {r.clean: r["count"] for r in
+                  _checked_rows(spark, attempt, name).groupBy("clean").count().collect()}
+        written, quarantined = counts.get(True, 0), counts.get(False, 0)
+        summary.append((name, rows_read[name], rows_read[name] - written - quarantined, quarantined,
                         written))
     spark.createDataFrame(
         summary, "table_name string, rows_read long, repeats_dropped long, "
                  "rows_quarantined long, rows_written long"
     ).coalesce(1).write.parquet(f"{attempt}/_summary")
-    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.text(
+    # Appending lets a re-run finish a commit that a crash left without its file.
+    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("append").text(
         f"{root}/_committed")
     return spark.read.parquet(f"{attempt}/_summary")
 
 
-def clean_table(spark: SparkSession, summary_dir: str, name: str) -> DataFrame:
-    """A clean table of a committed ingestion attempt."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{summary_dir}/clean/{name}")
+def _checked_rows(spark: SparkSession, attempt: str, name: str) -> DataFrame:
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("failed_rule", T.StringType()),
+                           T.StructField("clean", T.BooleanType())])
+    return spark.read.schema(schema).parquet(f"{attempt}/{name}")
+
+
+def clean_table(spark: SparkSession, attempt: str, name: str) -> DataFrame:
+    """The valid rows of a table of a committed attempt."""
+    return _checked_rows(spark, attempt, name).where("clean").drop("failed_rule", "clean")
+
+
+def quarantined_rows(spark: SparkSession, attempt: str, name: str) -> DataFrame:
+    """The rows of a table that broke a rule, with the first rule they broke."""
+    return _checked_rows(spark, attempt, name).where("not clean").drop("clean")
 
 
 def ingest_basket_tables(spark: SparkSession, data_dir: str) -> DataFrame:

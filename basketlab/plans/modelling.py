@@ -266,6 +266,24 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "n_estimators int, learning_rate double, mean_f1 double, best boolean")
 
 
+def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted stumps refitted on the whole tuning sample with the best grid setting, held-out scores.
+
+    The model and its setting are saved side by side.
+    """
+    best = grid_search(spark, data_dir).where("best").select("n_estimators", "learning_rate")
+    setting = best.first().asDict()
+    train, test = _one_hot_split(spark, data_dir)
+    model = fit_classifier(sampling.sample_users(train, TUNING_FRACTION, SEED), "adaboost",
+                           top_features(spark, data_dir), SEED, setting)
+    folder = new_run_dir(spark, "refitted_reorder_model")
+    model.save(spark, f"{folder}/model")
+    best.write.parquet(f"{folder}/setting")
+    return model.score(test).select(
+        *KEYS, "label", "probability", "predict", F.lit(setting["n_estimators"]).alias("n_estimators"),
+        F.lit(setting["learning_rate"]).alias("learning_rate"))
+
+
 def _final_model(spark: SparkSession, data_dir: str) -> ReorderClassifier:
     def build():
         train, _ = _one_hot_split(spark, data_dir)

@@ -44,6 +44,8 @@ LINES = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+PRODUCT_VERSIONS = T.StructType([*PRODUCTS.fields, T.StructField("loaded_at", T.TimestampType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "aisles": AISLES,
     "departments": DEPARTMENTS,

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.sources.schemas import FEATURE_TABLE, SCHEMAS
+from basketlab.sources.schemas import FEATURE_TABLE, PRODUCT_VERSIONS, SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as it arrived: one row each time a product was loaded or changed."""
+    return spark.read.schema(PRODUCT_VERSIONS).parquet(f"{data_dir.rstrip('/')}/product_versions.parquet")
+
+
 def contents_id(spark: SparkSession, data_dir: str) -> int:
     """A number that changes when a file of the shop tables is added, removed or rewritten."""
     files = None

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import pandas as pd
 
 TABLES = ["aisles", "departments", "products", "basket_orders",
-          "order_products_prior", "order_products_train"]
+          "order_products_prior", "order_products_train", "product_versions"]
 
 
 def duckdb_frame(sql: str, data_dir: str, views: dict[str, pd.DataFrame] | None = None):
@@ -25,6 +27,8 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
         s = frame[c]
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             frame[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
+        if len(s.dropna()) and isinstance(s.dropna().iloc[0], datetime.date):
+            frame[c] = pd.to_datetime(frame[c])
         if pd.api.types.is_datetime64_any_dtype(frame[c]):
             frame[c] = frame[c].astype("datetime64[us]")
     return frame

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from basketlab.functions.columns import weekday_name
@@ -10,6 +12,7 @@ from basketlab.plans import exploration as ex
 from basketlab.plans import features as fp
 from basketlab.plans import ingest
 from basketlab.plans import quality as qp
+from basketlab.sources.schemas import SCHEMAS
 from basketlab.sources.tables import BasketTables
 from tests.oracle import assert_same_rows
 
@@ -35,6 +38,43 @@ def test_ingest_counts_and_rerun(spark, odd_dir, tmp_path):
     assert again == first
 
 
+def test_each_rule_quarantines_its_rows(spark, tmp_path):
+    # Rows made up for the test; every bad row breaks one rule.
+    now = datetime(2026, 3, 1)
+    good, line = (1, 1, " Prior", 1, 0, 9, None, now), (1, 1, 1, 0, now)
+    bad_orders = {
+        "user_id is null": (2, None, "prior", 1, 0, 9, 1.0, now),
+        "eval_set not prior, train or test": (3, 1, "other", 1, 0, 9, 1.0, now),
+        "order_number < 1": (4, 1, "prior", 0, 0, 9, 1.0, now),
+        "order_dow outside 0..6": (5, 1, "prior", 1, 7, 9, 1.0, now),
+        "order_hour_of_day outside 0..23": (6, 1, "prior", 1, 0, 24, 1.0, now),
+        "days_since_prior_order outside 0..30": (7, 1, "prior", 1, 0, 9, 31.0, now),
+    }
+    bad_lines = {
+        "reordered is null": (1, 1, 1, None, now),
+        "unknown order_id": (7, 1, 1, 0, now),
+        "unknown product_id": (1, 2, 1, 0, now),
+        "add_to_cart_order < 1": (1, 1, 0, 0, now),
+        "reordered not 0 or 1": (1, 1, 1, 2, now),
+    }
+    make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    products = [(1, "tea", 1, 1), (2, "rice", 9, 1), (3, "oats", 1, 9)]
+    t = BasketTables(
+        make("aisles", [(1, "a")]), make("departments", [(1, "d")]), make("products", products),
+        make("basket_orders", [good, good, *bad_orders.values()]),
+        make("order_products_prior", [line, *bad_lines.values()]), make("order_products_train", []))
+    out = str(tmp_path / "rules")
+    ingest.ingest_tables(spark, t, out)
+    attempt = ingest.committed_attempt(spark, f"{out}/{ingest.input_fingerprint(t)[0]}")
+    broken = lambda name: sorted(r.failed_rule for r in ingest.quarantined_rows(spark, attempt, name).collect())
+    assert broken("basket_orders") == sorted(bad_orders)
+    assert broken("order_products_prior") == sorted(bad_lines)
+    assert broken("products") == ["unknown aisle_id", "unknown department_id"]
+    assert [r.eval_set for r in ingest.clean_table(spark, attempt, "basket_orders").collect()] == ["prior"]
+    assert ingest.clean_table(spark, attempt, "order_products_prior").count() == 1
+    assert ingest.clean_table(spark, attempt, "order_products_train").count() == 0
+
+
 def test_ingest_canonicalises_eval_set(spark, odd_dir, tmp_path):
     t = BasketTables.load(spark, odd_dir)
     checked = ingest.validate_tables(t)["basket_orders"]
