@@ -10,8 +10,11 @@ Large groups of copies never meet in one task, nor are their pairs written out:
 1. Equal sets are one node, the smallest doc_id.
 2. Each node is compared with the smallest node it shares a key with; confirmed
    links give first components.
-3. Where a key still joins several components, its nodes outside the largest
-   one are compared with all of that component and with each other, in blocks.
+3. Where a key still joins several components, its nodes outside the largest one
+   are guests of that component. While a component has many, each is compared
+   with one more of its nodes, a new one in every turn.
+4. The guests left are compared with the nodes they share a key with. Both sides
+   are cut into blocks, and every two blocks meet in a group of their own.
    After this, any two nodes with a common key are either connected or compared.
 """
 
@@ -85,44 +88,86 @@ def _as_set(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint64)
 
 
-def _first_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between each node and its home, the smallest node it shares a key with."""
+def _confirmed(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of those visits whose members are similar to the set of their home."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column("members").to_pylist(), batch.column("of_home").to_pylist())
-            yield batch.select(["node", "home"]).filter(pa.array([bool(similar(_as_set(a), [_as_set(b)], percent)[0]) for a, b in pairs], pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array([bool(similar(_as_set(x), [_as_set(y)], percent)[0]) for x, y in pairs], pa.bool_()))
 
     homes = sets.select(F.col("node").alias("home"), F.col("members").alias("of_home"))
-    return sets.where("home < node").join(homes, "home").select("node", "home", "members", "of_home").mapInArrow(run, "node long, home long").toDF("a", "b")
+    return visits.join(homes, "home").select("a", "b", "members", "of_home").mapInArrow(run, "a long, b long")
 
 
-def _later_links(shared: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between components that a key joins."""
-    component = F.coalesce("component", "node").alias("component")
-    keyed = shared.join(labels, "node", "left").select("key", "node", component)
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels (node, component) after links between components."""
+    merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return labels.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
+def _open_keys(keyed: DataFrame, labels: DataFrame) -> DataFrame:
+    """key, node, component and main, the key's largest component, for all keys that join several components."""
+    keyed = keyed.select("key", "node").join(labels, "node")
     main = keyed.groupBy("key", "component").count().groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("count", -F.col("component"))).alias("top"))
     main = main.where("parts > 1").select("key", (-F.col("top.col2")).alias("main"))
-    guests = keyed.join(main, "key").where("component != main").select("main", "node", "component").distinct()
-    hosts = sets.select("node").join(labels, "node", "left").select("node", component)
-    hosts = hosts.join(guests.select(F.col("main").alias("component")).distinct(), "component", "left_semi").select(F.col("component").alias("main"), "node", "component")
-    every = hosts.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True))).checkpoint()
-    blocks = every.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
-    every = every.join(blocks, "main").join(sets.select("node", "members"), "node")
-    stay = every.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).select("main", "block", "component", "members")
-    visit = every.where("guest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("main", "block", "component", "members")
-    visit = visit.toDF("main", "at", "component", "members")  # columns of its own, apart from those of stay
+    return keyed.join(main, "key").select("key", "node", "component", "main").checkpoint()
+
+
+def _link_crowds(shared: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The labels and open keys after guests of crowded components were compared with one node in each turn.
+
+    Of the nodes that stand for their keys in a turn, a guest visits the one it
+    meets under most keys, as that is likely to be close. Turns end when one
+    leaves more than nine tenths of the guests.
+    """
+    keys, before, turn = shared, 0, 0
+    while True:
+        keys = _open_keys(keys, labels)
+        crowded = keys.where("component != main").select("main", "node").distinct().groupBy("main").count().where(F.col("count") > BLOCK_NODES).checkpoint()
+        guests = crowded.agg(F.sum("count")).first()[0]
+        if not guests or before and 10 * guests > 9 * before:
+            return labels, keys
+        before, turn = guests, turn + 1
+        rows = keys.join(F.broadcast(crowded), "main", "left_semi")
+        homes = rows.where("component = main").groupBy("key").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("home"))
+        visits = rows.where("component != main").join(homes, "key").groupBy("node").agg(F.mode(F.struct("home", "component", "main"), True).alias("visit"))
+        visits = visits.select("node", "visit.home", F.col("visit.component").alias("a"), F.col("visit.main").alias("b"))
+        labels = _merge(labels, _confirmed(visits.join(sets.select("node", "members"), "node"), sets, percent)).checkpoint()
+
+
+def _last_links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between all components that the open keys join."""
+    nodes = keys.groupBy("main", "node", "component").agg(F.collect_list("key").alias("keys")).checkpoint()
+    guest = F.col("component") != F.col("main")
+    blocks = nodes.groupBy("main").agg(*(F.ceil(n / BLOCK_NODES).cast("int").alias(name) for n, name in ((F.count("*"), "blocks"), (F.count_if(guest), "guest_blocks"))))
+    # Only components of more than one block are looked up: few enough for every task, so that no component is gathered in one.
+    nodes = nodes.join(F.broadcast(blocks.where("blocks > 1")), "main", "left").fillna(1, ["blocks", "guest_blocks"]).join(sets.select("node", "members"), "node")
+    own = lambda count: F.pmod(F.xxhash64("node"), count).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    stay = nodes.select("main", own("blocks").alias("block"), each("guest_blocks").alias("guest_block"), "component", "keys", "members")
+    visit = nodes.where(guest).select("main", each("blocks").alias("block"), own("guest_blocks").alias("guest_block"), "component", "keys", "members")
+    visit = visit.toDF("to", "at", "guest_at", "component", "keys", "members")  # columns of its own, apart from those of stay
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         links = set()
-        if left.num_rows:
-            parts = left.column("component").to_numpy()
+        if left.num_rows and right.num_rows:
+            main, parts = left.column("main")[0].as_py(), left.column("component").to_numpy()
             others = [_as_set(x) for x in left.column("members").to_pylist()]
-            for part, members in zip(right.column("component").to_pylist(), right.column("members").to_pylist()):
-                links.update((part, int(x)) for x in np.unique(parts[similar(_as_set(members), others, percent)]) if x != part)
+            lists = left.column("keys").to_pylist()
+            known, rows = np.array([k for x in lists for k in x]), np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+            order = np.argsort(known)
+            known, rows = known[order], rows[order]
+            for part, found, members in zip(*(right.column(c).to_pylist() for c in ("component", "keys", "members"))):
+                near = np.zeros(len(parts), bool)
+                for first, end in zip(np.searchsorted(known, found), np.searchsorted(known, found, "right")):
+                    near[rows[first:end]] = True
+                near = np.flatnonzero(near & ((parts == main) | (parts < part)))  # two guests visit each other: once is enough
+                if len(near):
+                    links.update((part, int(x)) for x in np.unique(parts[near[similar(_as_set(members), [others[i] for i in near], percent)]]))
         return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return stay.groupBy("main", "block").cogroup(visit.groupBy("main", "at")).applyInArrow(compare, "a long, b long")
+    return stay.groupBy("main", "block", "guest_block").cogroup(visit.groupBy("to", "at", "guest_at")).applyInArrow(compare, "a long, b long")
 
 
 def find_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -153,10 +198,10 @@ def find_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percen
     homes = shared.groupBy("node").agg(F.min("home").alias("home"))
     texts = documents.join(homes, documents["doc_id"] == homes["node"]).select("node", "home", "text")
     sets = saved(_with_sets(texts, size).dropDuplicates(["node"]), "sets")
-    labels = components(_first_links(sets, percent)).checkpoint()
-    merged = components(_later_links(shared, sets, labels, percent)).select(F.col("node").alias("component"), F.col("component").alias("whole"))
-    labels = sets.select("node").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    labels = labels.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+    first = sets.where("home < node").select(F.col("node").alias("a"), F.col("home").alias("b"), "home", "members")
+    labels = _merge(sets.select("node", F.col("node").alias("component")), _confirmed(first, sets, percent)).checkpoint()
+    labels, keys = _link_crowds(shared, sets, labels, percent)
+    labels = _merge(labels, _last_links(keys, sets, percent))
 
     classes = nodes.drop("small").join(labels, "node", "left").select(*alike, F.coalesce("component", "node").alias("component"))
     found = signed.drop("small").join(classes, alike, "left")

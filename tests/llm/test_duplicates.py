@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from basketlab.llm import fingerprints, near_duplicates, repeated_passages
 from basketlab.llm.suffix_automaton import SuffixAutomaton
@@ -29,8 +30,8 @@ def varied_documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string").unionByName(odd_documents(spark).select("doc_id", "text")).repartition(4)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
-    documents = varied_documents(spark)
+def near_duplicates_by_all_pairs(documents):
+    """The expected rows for two-word shingles, as a set."""
     sets, parent = {}, {}
     for doc, text in documents.collect():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -47,11 +48,40 @@ def test_near_duplicates_equal_all_pairs(spark):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 parent[high] = low
+    return {(d, len(s), find(d), find(d) == d) for d, s in sets.items()}
+
+
+def test_near_duplicates_equal_all_pairs(spark):
+    documents = varied_documents(spark)
     found = near_duplicates.find_near_duplicates(documents, size=2).collect()
-    assert {tuple(r) for r in found} == {(d, len(s), find(d), find(d) == d) for d, s in sets.items()}
+    assert {tuple(r) for r in found} == near_duplicates_by_all_pairs(documents)
     assert near_duplicates.find_near_duplicates(empty(documents)).count() == 0
 
 
+def test_near_duplicates_of_a_large_family_meet_in_small_groups(spark, monkeypatch):
+    """Made-up copies of one text, many of them too far from most others to be linked at once."""
+    draw, rows = random.Random(3), []
+    for i in range(400):
+        words = [f"w{n}" for n in range(201)]
+        for at in draw.sample(range(1, 200, 2), draw.randrange(15)):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    apply = PandasCogroupedOps.applyInArrow
+
+    def apply_to_small_groups(self, compare, schema):
+        def checked(left, right):
+            assert max(left.num_rows, right.num_rows) <= 64
+            return compare(left, right)
+
+        return apply(self, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_to_small_groups)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 32)
+    found = near_duplicates.find_near_duplicates(documents, size=2).collect()
+    assert {tuple(r) for r in found} == near_duplicates_by_all_pairs(documents)
+
+
 @pytest.mark.parametrize("shard_runs", [20_000, 3])
 def test_repeated_passages_equal_a_table_of_windows(spark, monkeypatch, shard_runs):
     monkeypatch.setattr(repeated_passages, "SHARD_RUNS", shard_runs)
