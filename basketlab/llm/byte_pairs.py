@@ -3,8 +3,8 @@
 A text is first cut at white space, where no token can cross, into chunks such
 as " word". Each distinct chunk of a block is encoded once and its ids are laid
 out for every place where it stands, so frequent words cost next to nothing.
-The ids equal those of the tokenizers library for the same vocabulary file,
-with the strings of special tokens read as ordinary text.
+The ids equal those of the tokenizers library for the same vocabulary file:
+where a text holds the string of an added token, it gets that token's id.
 """
 
 from __future__ import annotations
@@ -39,25 +39,29 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     content = json.loads(vocabulary)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in plain)}
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    if any(t[flag] for t in content["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")) or any(re.search(r"\s", t) for t in special):
+        raise ValueError("added tokens that depend on the text around them, or hold white space, are not supported")
     ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
     merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in content["model"]["merges"]]
     order = [content["model"]["vocab"][m] for m in merged]
     if order != sorted(order):
         raise ValueError("the vocabulary's ids don't follow the order of its merges")
-    return tiktoken.Encoding("byte_pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _encode_chunks(chunks: list[str], encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all chunks in a row, and where each chunk's begin.
 
     Simple chunks are joined by line feeds, each of which is one token then.
+    Chunks with an added token are not simple.
     """
     line_feed = encoding.encode_ordinary("\n")[0]
-    simple = [bool(_SEPARATED.fullmatch(c)) for c in chunks]
+    added = encoding.special_tokens_set
+    simple = [bool(_SEPARATED.fullmatch(c)) and not any(t in c for t in added) for c in chunks]
     joined = np.asarray(encoding.encode_to_numpy("\n".join(c for c, s in zip(chunks, simple) if s), disallowed_special=()), np.uint32)
     ends = np.append(np.flatnonzero(joined == line_feed), len(joined))
-    odd = [encoding.encode_ordinary(c) for c, s in zip(chunks, simple) if not s]
+    odd = [encoding.encode(c, allowed_special="all") for c, s in zip(chunks, simple) if not s]
     counts = np.zeros(len(chunks), np.int64)
     starts = np.zeros(len(chunks), np.int64)
     simple = np.array(simple, bool)

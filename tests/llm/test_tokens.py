@@ -25,10 +25,9 @@ def piece_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def expected_ids(path: str) -> list[list[int]]:
+def expected_ids(path: str, texts: list[str | None] = ODD_TEXTS) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return [tokenizer.encode(x or "", add_special_tokens=False).ids for x in ODD_TEXTS]
+    return [tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
 
 
 def test_encoding_equals_the_tokenizers_library(bpe_path):
@@ -36,6 +35,14 @@ def test_encoding_equals_the_tokenizers_library(bpe_path):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected_ids(bpe_path)
 
 
+def test_added_tokens_in_texts_get_their_own_ids(bpe_path):
+    end = "<|endoftext|>"
+    texts = [f"a {end} b", end, f"a  {end}\n{end}b\n\n{end} ", f"x{end}{end}'s", f"a\u2003{end} é\xa0b", f"\n{end}\t{end}  c", "<|endoftext| >", f"a {end.upper()}"]
+    ids, bounds = byte_pairs.encode_texts(pa.array(texts), byte_pairs.read_vocabulary(bpe_path))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected_ids(bpe_path, texts)
+    assert len(ids[: bounds[1]]) == 4
+
+
 def test_packing_keeps_every_token_in_gapless_sequences(spark, bpe_path):
     packed = packing.pack_documents(odd_documents(spark), bpe_path, max_tokens=64, with_ids=True).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
