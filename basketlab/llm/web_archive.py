@@ -58,13 +58,13 @@ def url_key(url: str | None) -> str:
 
 
 def capture_key(url: str | None, page_id: int | None) -> str:
-    """Key of one capture, in order of URL and then page_id."""
-    return f"{url_key(url)} {page_id or 0:020d}"
+    """Key of one capture, in order of URL and then page_id; one without page_id comes first."""
+    return f"{url_key(url)} {'' if page_id is None else f'{page_id:020d}'}"
 
 
-def record(page_id: int, url: str | None, html: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, html: bytes, digest: str, refers_to: int | None) -> bytes:
     """One compressed WARC record; a revisit has the headers of the page without its payload."""
-    name = lambda n: f"<urn:page:{n}>"
+    name = lambda n: f"<urn:page:{'' if n is None else n}>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode()
     block = http + (html if refers_to is None else b"")
     head = {
@@ -86,7 +86,7 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
+    number = lambda name: int(n) if (n := fields.get(name, "")[len("<urn:page:") : -1]) else None
     return {
         "page_id": number("WARC-Record-ID"),
         "url": fields["WARC-Target-URI"],
@@ -210,8 +210,6 @@ class _Reader:
         while file < len(self.archive.index_files) and self.archive.first_keys[file] <= high:
             self.load(file, 0 if self.block_at is None or file != self.file else self.block_at)
             block = max(0, bisect_left([d[0] for d in self.directory], low) - 1) if low > self.directory[0][0] else 0
-            if block + 1 < len(self.directory) and self.directory[block + 1][0] == low:
-                block += 1
             while block < len(self.directory) and self.directory[block][0] <= high:
                 self.load(file, block)
                 for _, name, start, length in self.rows[bisect_left(self.keys, low) : bisect_right(self.keys, high)]:
@@ -220,19 +218,20 @@ class _Reader:
             file += 1
 
 
-def read_captures(spark: SparkSession, archive: Archive, wanted: DataFrame) -> DataFrame:
+def read_captures(spark: SparkSession, archive: Archive, wanted: DataFrame, exact: bool = False) -> DataFrame:
     """Records of the wanted captures: page_id, url, record_type, payload, payload_bytes, payload_digest, refers_to.
 
     wanted has a column url, and page_id where it asks for single captures; a
-    null page_id asks for all captures of the URL. Each distinct wish is answered
-    once; a URL that was not captured gives no row. The payload of a revisit is null.
+    null page_id asks for all captures of the URL or, if exact, for those without
+    page_id. Each distinct wish is answered once; a URL that was not captured
+    gives no row. The payload of a revisit is null.
     """
     wanted = wanted.select("url", "page_id" if "page_id" in wanted.columns else F.lit(None).cast("long").alias("page_id")).distinct()
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = list(zip(batch.column("url").to_pylist(), batch.column("page_id").to_pylist()))
-            yield pa.RecordBatch.from_arrays([pa.array([capture_key(u, p) for u, p in pairs], pa.string()), pa.array([capture_key(u, 10**19 if p is None else p) for u, p in pairs], pa.string())], ["low", "high"])
+            yield pa.RecordBatch.from_arrays([pa.array([capture_key(u, p) for u, p in pairs], pa.string()), pa.array([capture_key(u, 10**19 if p is None and not exact else p) for u, p in pairs], pa.string())], ["low", "high"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, found, size = _Reader(archive), [], 0
@@ -259,7 +258,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     archive = write_archive(pages, new_run_dir(spark, "web_archive"))
-    read = read_captures(spark, archive, pages.select("url", "page_id"))
+    read = read_captures(spark, archive, pages.select("url", "page_id"), exact=True)
     present = F.col("payload").isNotNull()
     return read.select(
         "page_id",

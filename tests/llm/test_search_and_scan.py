@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -84,6 +85,18 @@ def test_archive_returns_what_was_written(spark, monkeypatch):
     assert {r["page_id"] for r in one.collect()} == set(range(200, 220))
 
 
+def test_archive_keeps_repeated_rows_and_pages_without_number(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", 4)
+    # Six copies of each page: every other one begins in the middle of an index block and goes on in the next.
+    rows = [(i // 6, "http://example.org/", f"<p>{i // 6}</p>") for i in range(60)] + [(None, "http://example.org/", "none"), (None, None, "neither")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archive = web_archive.write_archive(pages, new_run_dir(spark, "test"))
+    read = web_archive.read_captures(spark, archive, pages, exact=True).collect()
+    assert Counter((r["page_id"], bytes(r["payload"]).decode()) for r in read) == Counter((page, html) for page, _, html in rows)
+    every = web_archive.read_captures(spark, archive, spark.createDataFrame([("http://example.org/",)], "url string"))
+    assert every.count() == 61
+
+
 def test_pipeline_keeps_clean_documents(spark, mid_dir):
     import corpus_pipeline
 
