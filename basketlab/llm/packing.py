@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -59,8 +59,19 @@ class _Search:
         self.by_length: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for i, at in self.of.items():
             heappush(self.by_length[lengths[i]], (self.fill[at], i))
-
-    def emptiest(self, length: int, target: int, taken: int = -1) -> int | None:
+        self.sums: dict[int, int] = {}
+
+    def pair_sums(self, at: int) -> int:
+        """The sums of every two lengths in the bin, as the bits of a number."""
+        if at not in self.sums:
+            counts = Counter(self.lengths[i] for i in self.bins[at])
+            every, found = sum(1 << n for n in counts), 0
+            for n, count in counts.items():
+                found |= (every if count > 1 else every ^ (1 << n)) << n
+            self.sums[at] = found
+        return self.sums[at]
+
+    def emptiest(self, length: int, target: int) -> int | None:
         """An item of this length from a bin that is less full than the target, the emptiest if known."""
         heap, aside, found = self.by_length.get(length, []), [], None
         while heap:
@@ -69,7 +80,7 @@ class _Search:
                 heappop(heap)
                 if i in self.of:
                     heappush(heap, (self.fill[self.of[i]], i))
-            elif i == taken or self.of[i] == target:
+            elif self.of[i] == target:
                 aside.append(heappop(heap))
             else:
                 found = i if fill <= self.fill[target] else None
@@ -85,6 +96,8 @@ class _Search:
         self.of[i] = to
         self.fill[at] -= size
         self.fill[to] += size
+        self.sums.pop(at, None)
+        self.sums.pop(to, None)
 
     def improve(self, target: int) -> bool:
         """Fill the target further by a move or an exchange of one for one or two for one."""
@@ -101,12 +114,23 @@ class _Search:
                     best = gain, out, [i]
                     break
         if not best or best[0] < room:
-            for out in {self.lengths[i]: i for i in self.bins[target]}.values():
-                whole = self.lengths[out] + room
-                for size in range(whole // 2, max(0, whole // 2 - 64), -1):
-                    if (i := self.emptiest(size, target)) is not None and (j := self.emptiest(whole - size, target, i)) is not None and self.of[i] == self.of[j]:
-                        best = room, out, [i, j]
+            gain, pair = best[0] if best else 0, None
+            outs = {self.lengths[i]: i for i in self.bins[target]}
+            for source in (b for b, fill in enumerate(self.fill) if 0 < fill <= self.fill[target] and b != target):
+                sums = self.pair_sums(source)
+                for size, out in outs.items():
+                    if more := (sums >> (size + gain + 1)) & ((1 << (room - gain)) - 1):
+                        gain, pair = gain + more.bit_length(), (source, out)
+                if gain == room:
+                    break
+            if pair:
+                source, out = pair
+                whole, seen = self.lengths[out] + gain, {}
+                for i in self.bins[source]:
+                    if (j := seen.get(whole - self.lengths[i])) is not None:
+                        best = gain, out, [i, j]
                         break
+                    seen[self.lengths[i]] = i
         if not best:
             return False
         _, out, items = best

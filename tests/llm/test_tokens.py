@@ -75,6 +75,13 @@ def test_local_search_empties_sequences(seed):
     assert len(bins) <= len(packing.best_fit(lengths, 100 if seed else 10))
 
 
+@pytest.mark.parametrize("small, full", [(150, 1000), (140, 990)])
+def test_local_search_exchanges_one_piece_for_two_of_any_length(small, full):
+    lengths = [700, 250, 600, small]
+    bins = packing._Search(lengths, [[0, 1], [2, 3]], 1000).run()
+    assert sorted(sum(lengths[i] for i in b) for b in bins) == [700, full]
+
+
 def best_segmentation(text: str | None, known: dict[bytes, float]) -> float:
     data = b" " + text.encode() if text else b""
     best = [0.0]
