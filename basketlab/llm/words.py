@@ -68,6 +68,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Map A-Z (and nothing else) to a-z."""
+    return _LOWER[data]
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Find the words of each text; lower maps A-Z (and nothing else) to a-z."""
     data, offsets = utf8(texts)
