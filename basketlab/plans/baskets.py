@@ -1,4 +1,4 @@
-"""Jobs over what customers put in their baskets: companion products and restocking."""
+"""Jobs over what customers put in their baskets: companion products, restocking and recommendations."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlab.operators.lines import distinct_orders
+from basketlab.operators.recommend import purchase_histories, recommend_products
 from basketlab.plans.sql_common import DETAILS_CTE
 from basketlab.sources.tables import BasketTables
 
@@ -92,3 +93,10 @@ b AS (SELECT od.user_id, d.product_id, count(DISTINCT d.order_id) AS purchases,
 SELECT user_id, product_id, purchases, (last - first) / (purchases - 1) AS mean_interval,
        today - last AS days_since_last, today - last >= (last - first) / (purchases - 1) AS due
 FROM b JOIN u USING (user_id)"""
+
+
+def recommend_new_products(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Ten products for every customer that they have never bought, best first."""
+    t = BasketTables.load(spark, data_dir)
+    histories = purchase_histories(t.prior, t.orders).persist()
+    return recommend_products(histories, t.products, top)
