@@ -1,7 +1,7 @@
 """Real AdaBoost (class-probability boosting, SAMME.R) of decision stumps.
 
-MLlib has no AdaBoost, so this is a small estimator on DataFrame
-aggregates. With labels coded y = +1 / -1:
+MLlib has no AdaBoost, so this is a small estimator of its own. With labels
+coded y = +1 / -1:
 
 1. Each feature is cut once into at most ``max_bins`` bins: between its
    values where it has few, so that a rare 0/1 indicator keeps its cut,
@@ -18,9 +18,12 @@ aggregates. With labels coded y = +1 / -1:
    sigmoid(2 * F(x) / M) for M stumps; a feature's importance is its share
    of the stumps that split. A perfect stump stops the boosting early.
 
-A booster is fitted on a sample of bounded size in one task, and several
-independent ones (for example one per cross-validation fold and learning
-rate) in as many tasks of one job. Scoring covers all rows, as Spark columns.
+A booster is fitted on all its rows. Where they fit one task, that task runs
+all rounds, and several independent boosters (for example one per
+cross-validation fold and learning rate) take as many tasks of one job.
+Larger tables are binned once and kept as blocks over all executors; each
+round then is one job, in which every task sums its own weights by bin and
+only these sums are merged. Scoring covers all rows, as Spark columns.
 """
 
 from __future__ import annotations
@@ -31,13 +34,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPS = np.finfo(np.float64).eps
 FIT_ROWS = 200_000
-"""Rows that a booster is fitted on, about; with 40 features they take 64 MB."""
+"""Rows that one task holds in a fit; with 40 features they take 64 MB."""
 
 
 def quantile_cuts(values: np.ndarray, max_bins: int = 32) -> list[float]:
@@ -244,22 +248,10 @@ def boost(values: np.ndarray, labels: np.ndarray, rounds: int, rate: float,
     return cuts, stumps
 
 
-def fit_boosters(df: DataFrame, features: list[str], specs: list[BoosterSpec],
-                 label: str = "label", group: str | None = None, max_bins: int = 32,
-                 fit_rows: int = FIT_ROWS) -> dict[str, BoostedStumps]:
-    """Fit several boosters in one job, each in a task of its own.
-
-    ``group`` names an integer column; a booster trains on the rows whose
-    group equals its ``group`` (every row is group 0 when no column is
-    named). Of a group with more than about ``fit_rows`` rows, a part of that
-    size is drawn by a hash of the features. Rows must carry no NULL features.
-    """
+def _fit_in_tasks(rows: DataFrame, features: list[str], specs: list[BoosterSpec],
+                  max_bins: int) -> dict[str, BoostedStumps]:
+    """Fit each booster in a task of its own that holds all its rows."""
     columns = [f"x{i}" for i in range(len(features))]
-    rows = df.select(F.col(label).cast("int").alias("y"), (F.col(group) if group else F.lit(0)).cast("int").alias("g"),
-                     *[F.col(c).cast("double").alias(x) for c, x in zip(features, columns)])
-    # One row per group, of which there are as many as folds.
-    parts = rows.groupBy("g").agg((F.lit(fit_rows) / F.count(F.lit(1)) * (1 << 30)).cast("long").alias("part"))
-    drawn = rows.join(F.broadcast(parts), "g").where(F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < F.col("part"))
     known = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(s.group).alias("group")) for i, s in enumerate(specs)])
     mine = F.transform(F.filter(known, lambda s: s["group"] == F.col("g")), lambda s: s["i"])
 
@@ -271,10 +263,127 @@ def fit_boosters(df: DataFrame, features: list[str], specs: list[BoosterSpec],
         model = BoostedStumps(features, cuts, stumps, spec.learning_rate)
         return pa.table({"key": [spec.key], "model": [model.to_json()]})
 
-    fitted = (drawn.select("y", *columns, F.explode(mine).alias("spec")).groupBy("spec")
+    fitted = (rows.select("y", *columns, F.explode(mine).alias("spec")).groupBy("spec")
               .applyInArrow(fit, "key string, model string").collect())
-    empty = {s.key: BoostedStumps(features, [[0.0]] * len(features), [], s.learning_rate) for s in specs}
-    return empty | {r["key"]: BoostedStumps.from_json(r["model"]) for r in fitted}
+    return {r["key"]: BoostedStumps.from_json(r["model"]) for r in fitted}
+
+
+def group_cuts(rows: DataFrame, sizes: dict[int, int], n_features: int, max_bins: int,
+               fit_rows: int) -> dict[int, list[list[float]]]:
+    """The cuts of every feature in every group of rows.
+
+    Features with few values are cut at each of them, found over all rows; the
+    quantiles of others come from about ``fit_rows`` rows, drawn by a hash.
+    """
+    columns = [f"x{i}" for i in range(n_features)]
+
+    def few(batches):
+        for batch in batches:
+            group = batch.column("g").to_numpy()
+            for g in np.unique(group).tolist():
+                found = [np.unique(batch.column(x).to_numpy()[group == g]) for x in columns]
+                found = [v if len(v) <= max_bins else np.arange(max_bins + 1.0) for v in found]  # more than enough to tell that they are many
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(sum(map(len, found)), g)), pa.array(np.repeat(np.arange(n_features), list(map(len, found)))),
+                     pa.array(np.concatenate(found))], ["g", "feature", "value"])
+
+    def quantiles(table: pa.Table) -> pa.Table:
+        cuts = [quantile_cuts(table.column(x).to_numpy(), max_bins) for x in columns]
+        return pa.table({"g": table.column("g")[:1].cast(pa.int64()), "cuts": [json.dumps(cuts)]})
+
+    values = (rows.mapInArrow(few, "g long, feature long, value double").distinct()
+              .groupBy("g", "feature").agg(F.slice(F.sort_array(F.collect_set("value")), 1, max_bins + 1).alias("values")))
+    share = F.element_at(F.create_map(*[F.lit(v) for g, n in sizes.items() for v in (g, int(fit_rows / n * (1 << 30)))]), F.col("g"))
+    drawn = rows.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < share)
+    cuts = {r["g"]: json.loads(r["cuts"]) for r in drawn.groupBy("g").applyInArrow(quantiles, "g long, cuts string").collect()}
+    for r in values.where(F.size("values") <= max_bins).collect():
+        cuts.setdefault(r["g"], [[0.0]] * n_features)[r["feature"]] = quantile_cuts(np.array(r["values"]), max_bins)
+    return cuts
+
+
+def _next_stumps(blocks: DataFrame, models: dict[int, tuple[BoosterSpec, BoostedStumps]]) -> dict[int, tuple[Stump, float]]:
+    """One round of several boosters: the next stump of each and its error.
+
+    A task sums the weights of its rows by bin and label, relative to the
+    largest weight it has, and one small task per booster merges the sums.
+    """
+    state = {i: (spec.group, spec.learning_rate, np.array(m.bin_scores())) for i, (spec, m) in models.items()}
+    offsets = {i: _offsets(m.cuts) for i, (_, m) in models.items()}
+
+    def weigh(batches):
+        found: dict[int, tuple[float, np.ndarray]] = {}
+        for batch in batches:
+            for g, labels, bins in zip(*(c.to_pylist() for c in batch.columns)):
+                y = np.frombuffer(labels, np.int8).astype(np.int64)
+                index = np.frombuffer(bins, np.int32).reshape(len(y), -1)
+                cells = (2 * index + y[:, None]).ravel()
+                for i, (group, rate, scores) in state.items():
+                    if group == g:
+                        log_weight = -rate * (2 * y - 1) * scores[index].sum(axis=1)
+                        top = log_weight.max()
+                        sums = np.bincount(cells, np.repeat(np.exp(log_weight - top), index.shape[1]), 2 * len(scores))
+                        found[i] = _merged([found[i], (top, sums)]) if i in found else (top, sums)
+        if found:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.int32()), pa.array([top for top, _ in found.values()]),
+                 pa.array([sums.tobytes() for _, sums in found.values()])], ["spec", "top", "sums"])
+
+    def choose(table: pa.Table) -> pa.Table:
+        i = table.column("spec")[0].as_py()
+        parts = [(top, np.frombuffer(sums)) for top, sums in zip(table.column("top").to_pylist(), table.column("sums").to_pylist())]
+        stump, error = best_stump(_merged(parts)[1].reshape(-1, 2), offsets[i])
+        return pa.table({"spec": pa.array([i], pa.int32()), "feature": [stump.feature], "cut": [stump.cut],
+                         "left": [float(stump.left)], "right": [float(stump.right)], "error": [float(error)]})
+
+    rows = (blocks.mapInArrow(weigh, "spec int, top double, sums binary").groupBy("spec")
+            .applyInArrow(choose, "spec int, feature long, cut long, left double, right double, error double").collect())
+    return {r["spec"]: (Stump(r["feature"], r["cut"], r["left"], r["right"]), r["error"]) for r in rows}
+
+
+def _merged(parts: list[tuple[float, np.ndarray]]) -> tuple[float, np.ndarray]:
+    """Sums of weights that are each relative to another largest weight, given as its logarithm."""
+    top = max(t for t, _ in parts)
+    return top, np.sum([sums * math.exp(t - top) for t, sums in parts], axis=0)
+
+
+def _fit_in_rounds(rows: DataFrame, features: list[str], specs: list[BoosterSpec],
+                   cuts: dict[int, list[list[float]]]) -> dict[str, BoostedStumps]:
+    """Fit boosters together over blocks of binned rows, one job a round."""
+    named = rows.select(F.col("y"), F.col("g"), *[F.col(f"x{i}").alias(c) for i, c in enumerate(features)])
+    blocks = _binned_blocks(named, features, cuts, "y", "g").persist(StorageLevel.MEMORY_AND_DISK)
+    models = {i: (s, BoostedStumps(features, cuts[s.group], [], s.learning_rate)) for i, s in enumerate(specs) if s.group in cuts}
+    open_ = dict(models)
+    try:
+        while open_ := {i: (s, m) for i, (s, m) in open_.items() if len(m.stumps) < s.n_estimators}:
+            for i, (stump, error) in _next_stumps(blocks, open_).items():
+                open_[i][1].stumps.append(stump)
+                if stump.feature < 0 or error <= 0:
+                    del open_[i]
+    finally:
+        blocks.unpersist()
+    return {s.key: m for s, m in models.values()}
+
+
+def fit_boosters(df: DataFrame, features: list[str], specs: list[BoosterSpec],
+                 label: str = "label", group: str | None = None, max_bins: int = 32,
+                 fit_rows: int = FIT_ROWS) -> dict[str, BoostedStumps]:
+    """Fit several boosters, each on all rows of its group.
+
+    ``group`` names an integer column; a booster trains on the rows whose
+    group equals its ``group`` (every row is group 0 when no column is
+    named). Groups of at most ``fit_rows`` rows are fitted in one task each,
+    larger ones over all executors, with the same stumps. Rows must carry no
+    NULL features.
+    """
+    rows = df.select(F.col(label).cast("int").alias("y"), (F.col(group) if group else F.lit(0)).cast("int").alias("g"),
+                     *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)])
+    # One row per group, of which there are as many as folds.
+    sizes = {r["g"]: r["count"] for r in rows.groupBy("g").count().collect()}
+    if max(sizes.values(), default=0) <= fit_rows:
+        fitted = _fit_in_tasks(rows, features, specs, max_bins)
+    else:
+        fitted = _fit_in_rounds(rows, features, specs, group_cuts(rows, sizes, len(features), max_bins, fit_rows))
+    return {s.key: BoostedStumps(features, [[0.0]] * len(features), [], s.learning_rate) for s in specs} | fitted
 
 
 def fit_adaboost(df: DataFrame, features: list[str], n_estimators: int = 50,

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlab.sources.schemas import FEATURE_TABLE, PRODUCT_VERSIONS, SCHEMAS
 
@@ -35,6 +36,10 @@ def contents_id(spark: SparkSession, data_dir: str) -> int:
     return int(files.distinct().agg(total).first()[0] or 0)
 
 
+#: What the CSV reader holds for a field without any character, quotes included, before it becomes NULL.
+ABSENT = "\0absent"
+
+
 @dataclass(frozen=True)
 class BasketTables:
     """The six input tables as lazily read DataFrames."""
@@ -77,13 +82,33 @@ def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read headered ``<name>.csv`` with the table's declared column types, spaces in text kept."""
-    path = f"{data_dir.rstrip('/')}/{name}.csv"
-    text = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    """Read headered ``<name>.csv`` with the table's declared column types.
+
+    Text comes back as it stands in the file, outer spaces and line breaks
+    included; ``""`` is an empty text and nothing at all is NULL. Only a table
+    with text columns can hold line breaks, so the files of others can be split.
+    """
+    schema = SCHEMAS[name]
+    has_text = any(isinstance(f.dataType, T.StringType) for f in schema)
+    text = (spark.read.option("header", True).option("escape", '"').option("multiLine", has_text)
+            .option("lineSep", "\n").option("nullValue", ABSENT).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{data_dir.rstrip('/')}/{name}.csv"))
     return text.select(*[
         (F.col(f.name).cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType))
-        .alias(f.name) for f in SCHEMAS[name]])
+        .alias(f.name) for f in schema])
+
+
+def write_csv_table(df: DataFrame, data_dir: str, name: str) -> None:
+    """Write a table so that :func:`read_csv_table` gives back every value unchanged.
+
+    Times are written in UTC with their microseconds.
+    """
+    df = df.select(*[F.date_format(F.to_utc_timestamp(f.name, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias(f.name)
+                     if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in df.schema])
+    (df.write.option("header", True).option("escape", '"').option("lineSep", "\n").option("nullValue", "")
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{data_dir.rstrip('/')}/{name}.csv"))
 
 
 def csv_sink(df: DataFrame, path: str) -> str:

@@ -53,6 +53,26 @@ def test_best_stump_prefers_lower_gini():
     assert (stump.feature, stump.cut, err) == (0, 0, 0.0)
 
 
+def test_rounds_over_the_cluster_give_the_stumps_of_one_task(spark):
+    rows = planted(spark).select(*[F.coalesce(F.round(F.col(f) * 9), F.lit(-1.0)).alias(f) for f in FEATURES],
+                                 "label", (F.col("user_id") % 2).alias("half")).repartition(6).cache()
+    specs = [ab.BoosterSpec("slow", 0.3, 12, 0), ab.BoosterSpec("fast", 1.0, 7, 1), ab.BoosterSpec("none", 1.0, 3, 9)]
+    alone = ab.fit_boosters(rows, FEATURES, specs, group="half")
+    spread = ab.fit_boosters(rows, FEATURES, specs, group="half", fit_rows=500)
+    assert [len(alone[k].stumps) for k in ("slow", "fast", "none")] == [12, 7, 0]
+    for key, model in alone.items():
+        assert spread[key].cuts == model.cuts
+        assert [(s.feature, s.cut) for s in spread[key].stumps] == [(s.feature, s.cut) for s in model.stumps]
+        assert [s.left for s in spread[key].stumps] == pytest.approx([s.left for s in model.stumps])
+
+
+def test_rounds_over_the_cluster_learn_from_many_values_and_rare_ones(spark):
+    rows = planted(spark).na.fill(0.0).withColumn("rare", (F.col("user_id") * 20 + F.col("product_id") == 77).cast("double"))
+    spread = ab.fit_boosters(rows, [*FEATURES, "rare"], [ab.BoosterSpec("m", 1.0, 10)], fit_rows=400)["m"]
+    assert spread.cuts[8] == [1.0] and len(spread.cuts[0]) == 31
+    assert mx.auc_of(spread.transform(rows), "probability") > 0.9
+
+
 def test_adaboost_learns_planted_signal(spark):
     df = planted(spark)
     model = fit_reorder_classifier(df, "adaboost", FEATURES, seed=1,
