@@ -4,15 +4,16 @@ Known forms are assignments of a password or token, access-key ids and long
 hexadecimal strings. Beyond them, a string that was made by a random generator
 and written in some encoding uses its alphabet evenly and without order. Each
 long string of letters and digits is therefore tested against the alphabet
-that its characters suggest: chi-squared for uniformity, runs above and below
-the middle, and serial correlation. Strings that no test gives away as ordinary
-are reported.
-
-Over a large corpus many true secrets would fail some test by chance, and short
-strings fail more seldom than long ones. The level at which a test counts as
-failed is therefore set for each alphabet and length class, by false-discovery
-control over all strings of the corpus (Benjamini-Hochberg over a histogram of
-p-values, whose size doesn't depend on the data).
+that its characters suggest: chi-squared for uniformity, runs, and serial
+correlation. Paths, slugs and identifiers are made of words, so runs and a second
+chi-squared test tell the characters that are usual in words from the others;
+that sets them apart from random strings even where they are short.
+
+Only a string that passes may be a secret. How well it must pass is set for
+each alphabet and length class, by control of the false discoveries among the
+strings reported. The p-values of random strings are spread evenly, so those
+above one half tell how many random strings there are; what lies above a level
+beyond their share are ordinary strings. The level rises until these are few.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from basketlab.session import new_run_dir
 
 KINDS = ("assign", "access", "hex", "random")
 FALSE_DISCOVERY_RATE = 0.05
+"""Share of ordinary strings among those reported as random, at most."""
+LEAST_P = 0.02
+"""Strings with a smaller p-value are never reported; of random ones this misses as large a share."""
 BINS_PER_DECADE = 8
 MIN_LENGTH = 20
 
@@ -42,16 +46,24 @@ _STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}")
 
 #: Alphabets from the narrowest; a string is taken to be in the first that holds all its characters.
 _ALPHABETS = {
+    "digits": "0123456789",
+    "lower_letters": "abcdefghijklmnopqrstuvwxyz",
+    "upper_letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "hex": "0123456789abcdef",
     "hex_upper": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "lower": "0123456789abcdefghijklmnopqrstuvwxyz",
     "upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "upper_symbols": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-_",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "mixed": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64_url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 _INDEX = {name: {c: i for i, c in enumerate(letters)} for name, letters in _ALPHABETS.items()}
+#: Characters of paths, slugs and identifiers, the most usual first.
+_USUAL = "-_/etaoinsrhldcumgpfbvwykzjxqETAOINSRHLDCUMGPFBVWYKZJXQ0123456789+"
+_HALF = {name: set(sorted(letters, key=_USUAL.index)[: len(letters) // 2]) for name, letters in _ALPHABETS.items()}
 
 _FOUND = "doc_id long, base array<struct<start:long,end:long,kind:string>>, tested array<struct<start:long,end:long,class:string,bin:int>>"
 
@@ -65,30 +77,31 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def encoding_of(string: str) -> str | None:
-    """The narrowest alphabet that holds the string; none if it has no digit or no letter."""
-    body = string.rstrip("=")
-    if not any(c.isdigit() for c in body) or not any(c.isalpha() for c in body):
-        return None
-    return next((name for name, index in _INDEX.items() if all(c in index for c in body)), None)
+    """The narrowest alphabet that holds the string."""
+    used = set(string.rstrip("="))
+    return next((name for name, index in _INDEX.items() if used <= index.keys()), None) if used else None
 
 
 def _upper_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def _uniform(counts: list[int], shares: list[float]) -> float:
+    """p-value of the chi-squared test that counts follow these shares."""
+    n, df = sum(counts), len(shares) - 1
+    chi = max(sum(c * c / (n * share) for c, share in zip(counts, shares)) - n, 0)
+    if df == 1:
+        return math.erfc(math.sqrt(chi / 2))
+    return _upper_tail(((chi / df) ** (1 / 3) - (1 - 2 / (9 * df))) / math.sqrt(2 / (9 * df)))
+
+
 def randomness(string: str, encoding: str) -> float:
-    """p-value of the string under even, independent draws from its alphabet: the least of three tests, times three."""
-    index, body = _INDEX[encoding], string.rstrip("=")
-    values = [index[c] for c in body]
-    n, k = len(values), len(index)
-    counts = defaultdict(int)
-    for v in values:
-        counts[v] += 1
-    chi = sum(c * c for c in counts.values()) * k / n - n
-    df = k - 1
-    uniform = _upper_tail(((max(chi, 0) / df) ** (1 / 3) - (1 - 2 / (9 * df))) / math.sqrt(2 / (9 * df)))
-    high = [v >= k / 2 for v in values]
-    a = sum(high)
+    """p-value of the string under even, independent draws from its alphabet: the least of four tests, times four."""
+    index, usual, body = _INDEX[encoding], _HALF[encoding], string.rstrip("=")
+    values, high = [index[c] for c in body], [c in usual for c in body]
+    n, k, a = len(body), len(index), sum(high)
+    even = _uniform([values.count(v) for v in range(k)], [1 / k] * k)
+    halves = _uniform([a, n - a], [len(usual) / k, 1 - len(usual) / k])
     if a in (0, n):
         runs = 2.0 ** (1 - n)
     else:
@@ -98,32 +111,37 @@ def randomness(string: str, encoding: str) -> float:
     middle = sum(values) / n
     variance = sum((v - middle) ** 2 for v in values)
     serial = 0.0 if not variance else 2 * _upper_tail(abs(sum((x - middle) * (y - middle) for x, y in zip(values, values[1:])) / variance * math.sqrt(n) + 1 / math.sqrt(n)))
-    return min(1.0, 3 * min(uniform, runs, serial))
+    return min(1.0, 4 * min(even, halves, runs, serial))
 
 
 def tested_strings(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str, int]]:
-    """Long strings outside the known spans: start, end, class (alphabet and doublings of length), bin of the p-value."""
+    """Long strings outside the known spans that may be random: start, end, class (alphabet and doublings of length), bin of the p-value."""
     found = []
     for m in _STRING.finditer(text):
         encoding = encoding_of(m[0])
         if encoding and not any(s < m.end() and m.start() < e for s, e, _ in known):
-            p = max(randomness(m[0], encoding), 1e-30)
-            found.append((m.start(), m.end(), f"{encoding}:{(m.end() - m.start()).bit_length()}", math.ceil(math.log10(p) * BINS_PER_DECADE)))
+            p = randomness(m[0], encoding)
+            if p >= LEAST_P:
+                found.append((m.start(), m.end(), f"{encoding}:{(m.end() - m.start()).bit_length()}", math.ceil(math.log10(p) * BINS_PER_DECADE)))
     return found
 
 
 def failing_bins(histogram: list[Row], rate: float = FALSE_DISCOVERY_RATE) -> dict[str, int]:
-    """Per class the highest bin of p-values that count as failed tests, by Benjamini-Hochberg."""
+    """Per class the highest bin of p-values that are too low for a secret.
+
+    Above it, ordinary strings are at most this share. One random string is
+    taken for granted, so that it can be found where it is the only one.
+    """
     classes = defaultdict(list)
     for row in histogram:
         classes[row["class"]].append((row["bin"], row["count"]))
+    half, least = -2, math.floor(math.log10(LEAST_P) * BINS_PER_DECADE)
     limits = {}
     for name, bins in classes.items():
-        total, seen = sum(c for _, c in bins), 0
-        for bin_, count in sorted(bins):
-            seen += count
-            if 10 ** (bin_ / BINS_PER_DECADE) <= rate * seen / total:
-                limits[name] = bin_
+        above = lambda b: sum(count for bin_, count in bins if bin_ > b)
+        random = (above(half) + 1) / (1 - 10 ** (half / BINS_PER_DECADE))
+        even = lambda b: random * (1 - 10 ** (b / BINS_PER_DECADE))
+        limits[name] = next((b for b in range(least, half) if above(b) - even(b) <= rate * above(b)), half)
     return limits
 
 

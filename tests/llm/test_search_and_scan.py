@@ -56,6 +56,73 @@ def test_secrets_are_found_and_hidden(spark):
     assert secrets.find_secrets(empty(documents)).count() == 0
 
 
+#: Paths, slugs and identifiers as they stand in ordinary texts.
+ORDINARY = """products/item/12345/details getUserAccountById2Async how-to-bake-bread-at-home MAX_CONNECTION_TIMEOUT HTTPServerRequestHandler20
+Donaudampfschifffahrtsgesellschaft internationalization-guide-2024 src/main/java/com/example/App AbstractSingletonProxyFactoryBean
+calculateMonthlyInterestRate2 user_profile_settings_v2 onclickHandlerForSubmitButton en/docs/web/javascript/reference
+base64EncodedStringValue1 rindfleischetikettierung ------------------------ abcdefghijklmnopqrstuvwxyz versionversionversion1""".split()
+
+
+def test_random_strings_are_told_from_ordinary_ones(spark):
+    draw = random.Random(8)
+    digits, lower = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    made_up = ["".join(draw.choices(letters, k=size)) for letters in (digits, lower, lower + lower.upper(), lower + lower.upper() + digits, lower.upper() + digits)
+               for size in (20, 27, 40, 64) for _ in range(15)]  # made up for the test, no real credentials
+    texts = [f"see {x} here" for x in made_up + ORDINARY]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(documents).collect()}
+    assert [x for x, text in zip(ORDINARY, texts[len(made_up):]) if text not in hidden.values()] == []
+    assert sum(hidden[i] == "see [secret] here" for i in range(len(made_up))) >= 0.9 * len(made_up)
+    for few in (["one " + made_up[70]], [f"only {ORDINARY[0]}"]):
+        found = secrets.find_secrets(spark.createDataFrame(list(enumerate(few)), "doc_id long, text string")).first()
+        assert len(found["random"]) == few[0].startswith("one")
+
+
+def scan_for_base_spans(text):
+    """The known forms, found by trying every place in turn."""
+    word, value = "abcdefghijklmnopqrstuvwxyz", "+/_.=-0123456789"
+    run = lambda at, allowed: next((i for i in range(at, len(text)) if text[i] not in allowed), len(text))
+    skip = lambda at, allowed: at + (at < len(text) and text[at] in allowed)
+
+    def assign(at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(name)].translate({c: c + 32 for c in range(65, 91)}) == name:
+                end = run(skip(at + len(name), "\"'"), " ")
+                if end < len(text) and text[end] in ":=":
+                    begin = skip(run(end + 1, " "), "\"'")
+                    end = run(begin, word + word.upper() + value)
+                    if end > begin:
+                        return end, end - begin >= 12
+        return None
+
+    def access(at):
+        end = run(at + 4, word.upper() + "0123456789")
+        return (end, end - at >= 18) if text[at : at + 4] == "AKIA" and end > at + 4 else None
+
+    def hexadecimal(at):
+        end = run(at, "0123456789abcdef")
+        return (end, end - at >= 16) if end > at else None
+
+    found = []
+    for order, (kind, match) in enumerate([("assign", assign), ("access", access), ("hex", hexadecimal)]):
+        at = 0
+        while at < len(text):
+            hit = match(at)
+            if hit and hit[1]:
+                found.append((at, order, hit[0], kind))
+            at = hit[0] if hit else at + 1
+    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+
+
+def test_known_forms_equal_a_scan_of_every_place():
+    draw = random.Random(5)
+    parts = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", ":", "=", " ", "'", '"', "AKIA", "ABC123", "0123456789abcdef", "deadbeef", "x", "\n", "é", "a.b-c=d/e+f_", "longvalue1234"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(4000)]
+    assert sum(len(secrets.base_spans(x)) for x in texts) > 3000
+    for text in texts:
+        assert secrets.base_spans(text) == scan_for_base_spans(text)
+
+
 def test_languages_on_held_out_documents(spark, mid_dir):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = languages.predict(documents.withColumn("held", languages.held_out()), languages.learn(documents.where(~languages.held_out())))
