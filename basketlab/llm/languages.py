@@ -31,12 +31,14 @@ MIN_SCORE = 0.004
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _PIECE = 4096
-_SHORT = 600
+_LEVEL = 4
+_MIN_MATCH = 3
 
 
 def letters_of(text: str | None) -> bytes:
     """The words of a text in lower case, without anything but letters; a word said again at once counts once."""
-    return " ".join(word for word, _ in groupby(_LETTERS.findall((text or "").lower()))).encode()
+    found = (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in _LETTERS.findall((text or "").lower()))
+    return " ".join(word for word, _ in groupby(filter(None, found))).encode()
 
 
 def learn(documents: DataFrame, label: str = "lang", sample: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
@@ -58,21 +60,18 @@ def learn(documents: DataFrame, label: str = "lang", sample: int = SAMPLE_DOCUME
 
 
 @lru_cache(maxsize=2)
-def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str, zstandard.ZstdCompressor, zstandard.ZstdCompressor]]:
-    """Per language a fast compressor and a thorough one for short texts, built once in each process."""
+def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str, zstandard.ZstdCompressor]]:
+    """A compressor per language, built once in each process."""
+    settings = zstandard.ZstdCompressionParameters.from_level(_LEVEL, min_match=_MIN_MATCH, write_checksum=False, write_content_size=False)
     out = []
     for name, content in dictionaries:
-        made = []
-        for level, shortest in ((3, 5), (13, 3)):
-            settings = zstandard.ZstdCompressionParameters.from_level(level, min_match=shortest, write_checksum=False, write_content_size=False)
-            data = zstandard.ZstdCompressionDict(content or b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(compression_params=settings)
-            made.append(zstandard.ZstdCompressor(dict_data=data, compression_params=settings))
-        out.append((name, *made))
+        data = zstandard.ZstdCompressionDict(content or b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        data.precompute_compress(compression_params=settings)
+        out.append((name, zstandard.ZstdCompressor(dict_data=data, compression_params=settings)))
     return out
 
 
-def identify(text: str | None, compressors: list[tuple[str, zstandard.ZstdCompressor, zstandard.ZstdCompressor]]) -> tuple[str, float]:
+def identify(text: str | None, compressors: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float]:
     """Language and score (0 to 1) of a text; UNKNOWN and 0 if it has no letter.
 
     A long text is compressed in pieces, so that the dictionary helps with all
@@ -82,13 +81,15 @@ def identify(text: str | None, compressors: list[tuple[str, zstandard.ZstdCompre
     if not body or not compressors:
         return UNKNOWN, 0.0
     pieces = [body[i : i + _PIECE] for i in range(0, len(body), _PIECE)]
-    use = 2 if len(body) < _SHORT else 1
-    sizes = sorted((sum(len(c[use].compress(p)) for p in pieces), nth, c[0]) for nth, c in enumerate(compressors))
+    sizes = sorted((sum(len(c.compress(p)) for p in pieces), nth, name) for nth, (name, c) in enumerate(compressors))
     return sizes[0][2], 1.0 if len(sizes) == 1 else 1 - sizes[0][0] / sizes[1][0]
 
 
 def predict(documents: DataFrame, dictionaries: dict[str, bytes], min_score: float = MIN_SCORE) -> DataFrame:
-    """All columns of documents with lang_pred, score and accepted behind them, from the text alone."""
+    """All columns of documents with lang_pred, score and accepted behind them, from the text alone.
+
+    Columns of documents that have one of these names are replaced.
+    """
     known = tuple(dictionaries.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

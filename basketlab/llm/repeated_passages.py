@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm import words
+from basketlab.llm.columns import numbered
 from basketlab.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW_WORDS = 50
@@ -229,7 +230,8 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             field = block.schema.field("text")
             yield block.set_column(block.schema.get_field_index("text"), field, pa.array(texts, field.type)).drop_columns(["starts_"]).filter(gone)
 
-    return _with_repeats(documents, size).mapInArrow(run, documents.schema)
+    plain = numbered(documents, ["doc_id", "text"])
+    return _with_repeats(plain, size).mapInArrow(run, plain.schema).toDF(*documents.columns)
 
 
 def repeat_digests(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

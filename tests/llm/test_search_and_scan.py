@@ -131,6 +131,8 @@ def test_languages_on_held_out_documents(spark, mid_dir):
     odd = {r["doc_id"]: r for r in languages.predict(odd_documents(spark), {"en": b"the and of", "fr": b"le la et"}).collect()}
     assert odd[0]["lang_pred"] == odd[3]["lang_pred"] == languages.UNKNOWN and odd[6]["lang_pred"] == "en" and not odd[0]["accepted"]
     assert languages.learn(empty(documents)) == {}
+    numbers = spark.createDataFrame([(0, "½ ² Ⅷ 12 _"), (1, "\u00aa")], "doc_id long, text string")
+    assert [r["lang_pred"] for r in languages.predict(numbers, {"en": b"the"}).orderBy("doc_id").collect()] == [languages.UNKNOWN, "en"]
 
 
 def test_archive_returns_what_was_written(spark, monkeypatch):
@@ -164,6 +166,26 @@ def test_archive_keeps_repeated_rows_and_pages_without_number(spark, monkeypatch
     assert every.count() == 61
 
 
+def test_pipeline_stages_keep_other_columns_and_bear_odd_tables(spark, odd_dir):
+    import corpus_pipeline
+
+    names = ["score", "accepted", "starts_", "shared_", "crowded_", "anchor", "kept", "component_id", "random", "spec"]
+    text = "The ferry left the harbour before dawn and the gulls went with it as far as the old lighthouse on the point of "
+    rows = [(i, text + x, "en", "made up", 5, *(f"{n} {i}" for n in names)) for i, x in enumerate(["stone", "sand that the sea had left behind in winter"])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{n} string" for n in names))
+    odd = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, documents.limit(0), "").count() == 0
+        assert stage(spark, odd, "").columns == odd.columns and stage(spark, odd, "").count() > 0
+        found = stage(spark, documents, "")
+        assert found.columns == documents.columns
+        found = {r["doc_id"]: r for r in found.collect()}
+        assert 0 in found and all(r[n] == f"{n} {i}" for i, r in found.items() for n in names), name
+        assert all(r["text"] == rows[i][1] for i, r in found.items())
+    assert corpus_pipeline.pack_sequences(spark, documents.limit(0), "").count() == 0
+    assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
 def test_pipeline_keeps_clean_documents(spark, mid_dir):
     import corpus_pipeline
 
