@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlab.llm.columns import numbered
 from basketlab.llm.languages import UNKNOWN, learn, predict
 from basketlab.llm.near_duplicates import find_near_duplicates
 from basketlab.llm.packing import pack_documents
@@ -31,10 +32,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     filled in. Without any label, every document that has a letter stays.
     """
     dictionaries = learn(docs)
-    found = predict(docs, dictionaries)
+    plain = numbered(docs, ["doc_id", "text", "lang"])
+    found = predict(plain, dictionaries)
     known = F.col("accepted") if dictionaries else F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     guess = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
-    return found.where(known).withColumn("lang", F.coalesce("lang", guess)).select(*docs.columns)
+    return found.where(known).withColumn("lang", F.coalesce("lang", guess)).select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
