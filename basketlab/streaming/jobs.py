@@ -14,13 +14,14 @@ dealt out by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlab.functions.columns import EVAL_SETS, canonical_eval_set, weekday_name
 from basketlab.sources.schemas import LINES, ORDERS, ORDER_COLUMNS
 from basketlab.streaming.batch_log import BatchLog
+from basketlab.streaming.keyed_table import KeyedTable
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -166,20 +167,20 @@ MERGED_LINES = T.StructType([
 ])
 
 
-def merge_lines_stream(spark: SparkSession, landing: str, out_root: str) -> None:
-    """Upsert arriving lines into a table keyed by (order_id, product_id).
+def merged_table(spark: SparkSession, out_root: str, buckets: int = 64) -> KeyedTable:
+    """The line table that :func:`merge_lines_stream` keeps."""
+    return KeyedTable(spark, f"{out_root}/table", MERGED_LINES, ["order_id", "product_id"], latest_per_line, buckets)
 
-    Each batch appends its rows, reduced to one per key, to the committed
-    log; the merged table resolves keys on read (latest loaded_at wins,
-    then the larger add_to_cart_order). Replays and repeats change nothing.
-    """
-    log = BatchLog(spark, f"{out_root}/log")
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, {"lines": latest_per_line(df)})
+def merge_lines_stream(spark: SparkSession, landing: str, out_root: str, buckets: int = 64) -> None:
+    """Upsert arriving lines into a table keyed by (order_id, product_id).
 
+    Of several rows of a line the latest wins, then the larger cart position.
+    Replays and repeats change nothing.
+    """
+    table = merged_table(spark, out_root, buckets)
     stream = read_landing(spark, landing, LINES)
-    run_available(stream.writeStream.foreachBatch(batch), f"{out_root}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(lambda df, batch_id: table.upsert(batch_id, df) and None), f"{out_root}/checkpoint")
 
 
 def latest_per_line(df: DataFrame) -> DataFrame:
@@ -192,66 +193,76 @@ def latest_per_line(df: DataFrame) -> DataFrame:
 
 def merged_lines(spark: SparkSession, out_root: str) -> DataFrame:
     """The merged line table."""
-    return latest_per_line(BatchLog(spark, f"{out_root}/log").read("lines", MERGED_LINES))
-
+    return merged_table(spark, out_root).read()
 
 
 # -- user features from two streams ------------------------------------------
 
-JOINED_LINES = T.StructType([
+#: Per user what its features are made of; all parts of a row can be added up.
+USER_STATE = T.StructType([
     T.StructField("user_id", T.LongType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("add_to_cart_order", T.IntegerType()),
-    T.StructField("reordered", T.IntegerType()),
-    T.StructField("eval_set", T.StringType()),
-    T.StructField("order_number", T.IntegerType()),
-    T.StructField("order_dow", T.IntegerType()),
-    T.StructField("order_hour_of_day", T.IntegerType()),
-    T.StructField("days_since_prior_order", T.DoubleType()),
-])
-USER_FEATURES = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("user__order_count", T.LongType()),
-    T.StructField("user__product_count", T.LongType()),
-    T.StructField("user__days_since_prior_order_mean", T.DoubleType()),
-    T.StructField("user__reordered_mean", T.DoubleType()),
-    T.StructField("user__most_dow", T.IntegerType()),
-    T.StructField("user__most_hod", T.IntegerType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("orders", T.ArrayType(T.LongType())),
+    T.StructField("lines", T.LongType()),
+    T.StructField("gaps", T.LongType()),
+    T.StructField("gap_days", T.DoubleType()),
+    T.StructField("reorders", T.LongType()),
+    T.StructField("by_dow", T.ArrayType(T.LongType())),
+    T.StructField("by_hour", T.ArrayType(T.LongType())),
 ])
 
 
+def _counts(values: list) -> Column:
+    return F.array(*[F.coalesce(v, F.lit(0).cast("long")) for v in values])
+
+
+def line_states(details: DataFrame) -> DataFrame:
+    """The state of each user over these lines alone."""
+    count = lambda column, size: _counts([F.count_if(F.col(column) == k) for k in range(size)])
+    return details.groupBy("user_id").agg(
+        F.sort_array(F.collect_set("order_id")).alias("orders"), F.count(F.lit(1)).alias("lines"),
+        F.count("days_since_prior_order").alias("gaps"), F.coalesce(F.sum("days_since_prior_order"), F.lit(0.0)).alias("gap_days"),
+        F.coalesce(F.sum("reordered"), F.lit(0)).alias("reorders"),
+        count("order_dow", 7).alias("by_dow"), count("order_hour_of_day", 24).alias("by_hour"))
+
+
+def add_states(states: DataFrame) -> DataFrame:
+    """One state per user: sums of its states, and their orders together."""
+    total = lambda column, size: _counts([F.sum(F.col(column)[k]) for k in range(size)])
+    return states.groupBy("user_id").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("orders")))).alias("orders"),
+        *[F.sum(c).alias(c) for c in ("lines", "gaps", "gap_days", "reorders")],
+        total("by_dow", 7).alias("by_dow"), total("by_hour", 24).alias("by_hour"))
+
+
+def state_features(states: DataFrame) -> DataFrame:
+    """The features of each user, read off its state. Of equally frequent days or hours the first counts."""
+    most = lambda column: (F.array_position(column, F.array_max(column)) - 1).cast("int")
+    return states.select(
+        "user_id", F.size("orders").cast("long").alias("user__order_count"), F.col("lines").alias("user__product_count"),
+        F.try_divide("gap_days", "gaps").alias("user__days_since_prior_order_mean"), (F.col("reorders") / F.col("lines")).alias("user__reordered_mean"),
+        most("by_dow").alias("user__most_dow"), most("by_hour").alias("user__most_hod"))
+
+
+def user_state_table(spark: SparkSession, out_root: str, buckets: int = 64) -> KeyedTable:
+    """The states that :func:`user_features_stream` keeps."""
+    return KeyedTable(spark, f"{out_root}/users", USER_STATE, ["user_id"], add_states, buckets)
+
+
 def user_features_stream(spark: SparkSession, orders_landing: str, lines_landing: str,
-                         out_root: str) -> None:
-    """Maintain per-user habit features as orders and prior lines arrive.
+                         out_root: str, buckets: int = 64) -> None:
+    """Maintain per-user habits as orders and prior lines arrive.
 
-    A stream-stream join pairs each line with its order once both have
-    arrived, in either order and however far apart. Each batch appends its joined lines
-    and upserts the features of the users it touched, recomputed over all
-    of their joined lines.
+    A stream-stream join pairs each line with its order once both have arrived,
+    in either order and however far apart. A batch adds its lines to the states
+    of their users; earlier lines are never read again.
     """
-    from basketlab.operators.features import user_features
-
-    log = BatchLog(spark, f"{out_root}/log")
+    table = user_state_table(spark, out_root, buckets)
     orders = drop_repeats(read_landing(spark, orders_landing, ORDERS)).select(*ORDER_COLUMNS)
     lines = drop_repeats(read_landing(spark, lines_landing, LINES))
     joined = lines.join(orders, "order_id")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.select(*[f.name for f in JOINED_LINES.fields]).distinct()
-        history = log.read("lines", JOINED_LINES).unionByName(new)
-        touched = new.select("user_id").distinct()
-        fresh = (user_features(history.join(touched, "user_id", "left_semi"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        log.write(batch_id, {"lines": new, "features": fresh})
-
-    run_available(joined.writeStream.foreachBatch(batch), f"{out_root}/checkpoint")
+    run_available(joined.writeStream.foreachBatch(lambda df, batch_id: table.upsert(batch_id, line_states(df)) and None), f"{out_root}/checkpoint")
 
 
 def streamed_user_features(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current features: for each user, the row of the latest batch."""
-    rows = BatchLog(spark, f"{out_root}/log").read("features", USER_FEATURES)
-    latest = F.max_by(F.struct(*[c for c in USER_FEATURES.fieldNames()
-                                 if c not in ("user_id", "batch_id")]), "batch_id")
-    return rows.groupBy("user_id").agg(latest.alias("_f")).select("user_id", "_f.*")
+    """The current features of all users."""
+    return state_features(user_state_table(spark, out_root).read())
