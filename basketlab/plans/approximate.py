@@ -47,16 +47,52 @@ def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return counts.orderBy(F.desc("approx_count"), "product_id").limit(k)
 
 
-def sampled_reorder_rate_by_day_hour(spark: SparkSession, data_dir: str,
-                                     fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Reorder rate per weekday and hour from a seeded sample of orders.
+def sampling_shares(details: DataFrame, fraction: float, bound: float, min_lines: int) -> DataFrame:
+    """Per weekday and hour the share of orders to sample: order_dow, order_hour_of_day, share.
+
+    ``details`` are the lines of a first sample of this fraction. How much the
+    reorder rate varies between its orders tells how many a cell needs for an
+    error of four standard deviations to stay within the bound. Cells that
+    seem to have less than three quarters of ``min_lines`` are left as they are.
+    """
+    orders = details.groupBy("order_dow", "order_hour_of_day", "order_id").agg(
+        F.count(F.lit(1)).cast("double").alias("m"), F.sum("reordered").cast("double").alias("r"))
+    cells = orders.groupBy("order_dow", "order_hour_of_day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("m").alias("lines"), (F.sum("r") / F.sum("m")).alias("p"),
+        F.sum(F.col("m") * F.col("m")).alias("mm"), F.sum(F.col("m") * F.col("r")).alias("mr"), F.sum(F.col("r") * F.col("r")).alias("rr"))
+    spread = (F.col("rr") - 2 * F.col("p") * F.col("mr") + F.col("p") * F.col("p") * F.col("mm")) / (F.col("n") - 1)
+    needed = 16 * spread * F.col("n") * F.col("n") / (F.col("lines") * F.col("lines") * bound * bound)
+    large = (F.col("n") > 1) & (F.col("lines") >= 0.75 * min_lines * fraction)
+    share = F.when(large, F.greatest(F.lit(fraction), needed / (needed + F.col("n") / fraction))).otherwise(fraction)
+    return cells.select("order_dow", "order_hour_of_day", share.alias("share"))
+
 
-    An order is in the sample when a salted hash of its id falls under the
-    fraction, so its lines are kept whole and the cut is applied to lines
-    and orders before the join: the join shuffles only the sample.
+def sampled_rate(lines: DataFrame, orders: DataFrame, fraction: float = 0.1, seed: int = 42,
+                 bound: float = 0.02, min_lines: int = 20_000) -> DataFrame:
+    """Reorder rate per weekday and hour from a seeded sample of whole orders.
+
+    An order is in the sample when a salted hash of its id falls under its
+    cell's share, so lines and orders are cut before the join shuffles them.
+    Cells of at least ``min_lines`` lines keep the error bound: where the first
+    sample is too small for it, they are sampled again with a larger share.
+    In large tables that is nowhere, and the first sample is all that is read.
     """
+    place = key_hash(["order_id"], f"orders:{seed}") / F.lit(float(1 << HASH_BITS))
+    first = order_details(lines.where(place < fraction), orders.where(place < fraction)).persist()
+    shares = sampling_shares(first, fraction, bound, min_lines).collect()
+    most = max((r["share"] for r in shares), default=fraction)
+    if most <= fraction:
+        return explore.reorder_rate_by_day_hour(first)
+    first.unpersist()
+    # At most one row per weekday and hour: a bounded broadcast.
+    cells = F.broadcast(lines.sparkSession.createDataFrame(shares))
+    chosen = (orders.where(place < most).join(cells, ["order_dow", "order_hour_of_day"], "left")
+              .where(place < F.coalesce("share", F.lit(fraction))).select(*orders.columns))
+    return explore.reorder_rate_by_day_hour(order_details(lines.where(place < most), chosen))
+
+
+def sampled_reorder_rate_by_day_hour(spark: SparkSession, data_dir: str,
+                                     fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Reorder rate per weekday and hour, estimated from a sample of orders."""
     t = BasketTables.load(spark, data_dir)
-    threshold = F.lit(int(fraction * (1 << HASH_BITS)))
-    keep = key_hash(["order_id"], f"orders:{seed}") < threshold
-    details = order_details(t.prior.where(keep), t.orders.where(keep))
-    return explore.reorder_rate_by_day_hour(details)
+    return sampled_rate(t.prior, t.orders, fraction, seed)

@@ -122,3 +122,24 @@ def test_sampled_rate_close_to_exact(spark, mid_dir):
               .join(exact, ["day", "order_hour_of_day"]).join(sizes, ["day", "order_hour_of_day"]))
     assert joined.count() > 0
     assert joined.where(F.abs(F.col("s") - F.col("reorder_rate")) > 0.15).count() == 0
+
+
+def test_sampled_rate_keeps_its_bound_for_every_seed(spark):
+    # Made-up orders of 1 to 19 lines whose reorder rates differ widely: about 22,000 lines in each of two cells.
+    orders = spark.range(4400).select(
+        F.col("id").alias("order_id"), F.col("id").alias("user_id"), F.lit("prior").alias("eval_set"), F.lit(2).alias("order_number"),
+        (F.col("id") % 2).cast("int").alias("order_dow"), F.lit(9).alias("order_hour_of_day"), F.lit(7.0).alias("days_since_prior_order"))
+    rate = F.pmod(F.xxhash64("order_id"), F.lit(101)) / 100
+    lines = (orders.select("order_id", F.explode(F.sequence(F.lit(1), 1 + (F.col("order_id") * 7 % 19).cast("int"))).alias("add_to_cart_order"))
+             .withColumn("product_id", F.col("add_to_cart_order").cast("long"))
+             .withColumn("reordered", (F.pmod(F.xxhash64("order_id", "product_id"), F.lit(100)) / 100 < rate).cast("int")).cache())
+    details = lines.join(orders, "order_id").groupBy("order_dow").agg(F.avg("reordered").alias("rate"), F.count("*").alias("n")).collect()
+    exact = {["Sunday", "Monday"][r["order_dow"]]: r["rate"] for r in details}
+    assert all(r["n"] >= 20_000 for r in details)
+    plain_misses = 0
+    for seed in range(12):
+        found = {r["day"]: r["reorder_rate"] for r in ap.sampled_rate(lines, orders, seed=seed).collect()}
+        assert found.keys() == exact.keys() and all(abs(found[d] - exact[d]) <= 0.02 for d in exact), seed
+        plain = {r["day"]: r["reorder_rate"] for r in ap.sampled_rate(lines, orders, seed=seed, min_lines=10**9).collect()}
+        plain_misses += sum(abs(plain[d] - exact[d]) > 0.02 for d in exact)
+    assert plain_misses > 0  # so the bound isn't met by chance
