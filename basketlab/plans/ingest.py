@@ -78,12 +78,12 @@ def validate_tables(t: BasketTables) -> dict[str, DataFrame]:
     ]))
     good_orders = (orders.where(F.col("failed_rule").isNull()).select("order_id").distinct()
                    .withColumn("_o", F.lit(True)))
-    good_products = (products.where(F.col("failed_rule").isNull()).select("product_id")
-                     .withColumn("_p", F.lit(True)))
+    # A product that failed a rule of its own is known all the same.
+    known_products = products.select("product_id").distinct().withColumn("_p", F.lit(True))
 
     def lines(df: DataFrame, name: str) -> DataFrame:
         marked = (df.distinct().join(good_orders, "order_id", "left")
-                  .join(good_products, "product_id", "left"))
+                  .join(known_products, "product_id", "left"))
         return marked.withColumn("failed_rule", _first_failure(_null_rules(name) + [
             ("unknown order_id", F.col("_o").isNull()),
             ("unknown product_id", F.col("_p").isNull()),

@@ -17,7 +17,7 @@ from basketlab.sources.tables import BasketTables, read_product_versions
 SINCE_LAST_RUN = timedelta(days=7)
 
 
-def _last_run(orders: DataFrame, last_run: datetime | None) -> Column:
+def last_run_time(orders: DataFrame, last_run: datetime | None) -> Column:
     """The given time, or a week before the latest order arrived."""
     if last_run is not None:
         return F.lit(last_run)
@@ -38,7 +38,7 @@ def touched_products(orders: DataFrame, prior: DataFrame, versions: DataFrame, s
 def refresh_changed_users(spark: SparkSession, data_dir: str, last_run: datetime | None = None) -> DataFrame:
     """Users that a refresh rebuilds and products whose columns it updates, with their feature rows."""
     t = BasketTables.load(spark, data_dir)
-    since = _last_run(t.orders, last_run)
+    since = last_run_time(t.orders, last_run)
     table = saved_feature_table(spark, data_dir)
     touched = {"user": fx.changed_users(t.orders, t.prior, t.train, since),
                "product": touched_products(t.orders, t.prior, read_product_versions(spark, data_dir), since)}
@@ -79,7 +79,7 @@ def feature_profile(run: DataFrame, suffix: str) -> DataFrame:
 def model_drift_report(spark: SparkSession, data_dir: str, last_run: datetime | None = None) -> DataFrame:
     """Mean and null share of the model's features as of the last run and now, from saved runs."""
     t = BasketTables.load(spark, data_dir)
-    since = _last_run(t.orders, last_run)
+    since = last_run_time(t.orders, last_run)
     orders, prior, train = [x.where(F.col("loaded_at") <= since) for x in (t.orders, t.prior, t.train)]
     then = save_feature_table(spark, BasketTables(t.aisles, t.departments, t.products, orders, prior, train),
                               new_run_dir(spark, "feature_run"))
