@@ -41,3 +41,8 @@ def pair_key(user: Column | str, product: Column | str) -> Column:
 def percent(num: Column, den: Column) -> Column:
     """100 * num / den as a double; NULL when den is 0."""
     return F.try_divide(num.cast("double") * 100.0, den.cast("double"))
+
+
+def percent_text(share: Column, decimals: int) -> Column:
+    """A share of 1 as formatted percentage, e.g. '9.81%'; NULL stays NULL."""
+    return F.when(share.isNotNull(), F.format_string(f"%.{decimals}f%%", share * 100.0))

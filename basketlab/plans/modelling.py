@@ -384,12 +384,22 @@ SELECT CASE WHEN sum(p) > 0 AND sum(n) > 0
 FROM c"""
 
 
-def score_test_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every prior product of users whose last order is a test order.
+#: What a customer's habits tell about their next basket.
+HABITS = ["user_product__total_orders", "user__product_count", "user__order_count"]
+
+
+def _scored_with_habits(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Keys, label, probability and predict of every row, with its habits as they were before scaling."""
+    habits = F.struct(*HABITS).alias("_habits")
+    return _final_model(spark, data_dir).transform(rows.select("*", habits)).select(
+        *KEYS, "label", "probability", "predict", "_habits.*")
+
+
+def open_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prior product of users whose last order is a test order, with habits and probability.
 
     Candidates and features are built like the training table (no label),
-    one-hot encoded with the training categories, and scored by the final
-    model. The scored table is written out.
+    one-hot encoded with the training categories, and scored by the final model.
     """
     t = BasketTables.load(spark, data_dir)
     details = flagged_details(t.orders, t.prior)
@@ -399,8 +409,18 @@ def score_test_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     table = pairs.join(products_f, "product_id").join(user_features(details), "user_id")
     _, cats = _one_hot_with_categories(spark, data_dir)
     encoded = prep.one_hot(table.withColumn("label", F.lit(0)), cats)
-    scored = _final_model(spark, data_dir).transform(encoded).select(
-        *KEYS, "probability", "predict")
+    return _scored_with_habits(spark, data_dir, encoded)
+
+
+def score_test_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys, probability and prediction of the rows of users with a test order, written out."""
+    scored = open_order_rows(spark, data_dir).select(*KEYS, "probability", "predict")
     out = new_run_dir(spark, "test_order_scores")
     scored.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def split_rows_scored(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """The 'train' or 'test' rows with habits, label and the final model's probability."""
+    rows = _one_hot_split(spark, data_dir)[split == "test"]
+    return _scored_with_habits(spark, data_dir, rows)
