@@ -53,16 +53,17 @@ def test_each_rule_quarantines_its_rows(spark, tmp_path):
     bad_lines = {
         "reordered is null": (1, 1, 1, None, now),
         "unknown order_id": (7, 1, 1, 0, now),
-        "unknown product_id": (1, 2, 1, 0, now),
+        "unknown product_id": (1, 4, 1, 0, now),
         "add_to_cart_order < 1": (1, 1, 0, 0, now),
         "reordered not 0 or 1": (1, 1, 1, 2, now),
     }
     make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
     products = [(1, "tea", 1, 1), (2, "rice", 9, 1), (3, "oats", 1, 9)]
+    of_bad_product = (1, 2, 2, 0, now)  # rice breaks a rule of its own, but is known
     t = BasketTables(
         make("aisles", [(1, "a")]), make("departments", [(1, "d")]), make("products", products),
         make("basket_orders", [good, good, *bad_orders.values()]),
-        make("order_products_prior", [line, *bad_lines.values()]), make("order_products_train", []))
+        make("order_products_prior", [line, of_bad_product, *bad_lines.values()]), make("order_products_train", []))
     out = str(tmp_path / "rules")
     ingest.ingest_tables(spark, t, out)
     attempt = ingest.committed_attempt(spark, f"{out}/{ingest.input_fingerprint(t)[0]}")
@@ -71,7 +72,7 @@ def test_each_rule_quarantines_its_rows(spark, tmp_path):
     assert broken("order_products_prior") == sorted(bad_lines)
     assert broken("products") == ["unknown aisle_id", "unknown department_id"]
     assert [r.eval_set for r in ingest.clean_table(spark, attempt, "basket_orders").collect()] == ["prior"]
-    assert ingest.clean_table(spark, attempt, "order_products_prior").count() == 1
+    assert ingest.clean_table(spark, attempt, "order_products_prior").count() == 2
     assert ingest.clean_table(spark, attempt, "order_products_train").count() == 0
 
 
