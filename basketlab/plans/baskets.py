@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlab.operators.lines import distinct_orders
+from basketlab.operators.lines import distinct_orders, order_details
 from basketlab.operators.recommend import purchase_histories, recommend_products
+from basketlab.operators.segments import department_profiles, describe_segments, segment_customers
 from basketlab.plans.sql_common import DETAILS_CTE
+from basketlab.session import new_run_dir
 from basketlab.sources.tables import BasketTables
 
 
@@ -100,3 +102,15 @@ def recommend_new_products(spark: SparkSession, data_dir: str, top: int = 10) ->
     t = BasketTables.load(spark, data_dir)
     histories = purchase_histories(t.prior, t.orders).persist()
     return recommend_products(histories, t.products, top)
+
+
+def customer_segments(spark: SparkSession, data_dir: str, segments: int = 8, seed: int = 42) -> DataFrame:
+    """The segment of every customer; the segments' sizes and mean profiles are written beside it."""
+    t = BasketTables.load(spark, data_dir)
+    folder = new_run_dir(spark, "customer_segments")
+    department_profiles(order_details(t.prior, t.orders), t.products).write.parquet(f"{folder}/profiles")
+    profiles = spark.read.parquet(f"{folder}/profiles")
+    segment_customers(profiles, segments, seed).write.parquet(f"{folder}/customers")
+    segmented = spark.read.parquet(f"{folder}/customers")
+    describe_segments(segmented, profiles).write.parquet(f"{folder}/segments")
+    return segmented
