@@ -131,8 +131,9 @@ def _hash_phrases(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _hash_langs(langs: pa.Array) -> np.ndarray:
+    """A hash per language, unlike that of a word of the same letters."""
     data, offsets = words.utf8(langs)
-    return words.hash_spans(data, offsets[:-1], offsets[1:])
+    return words.mix(words.hash_spans(data, offsets[:-1], offsets[1:]) + _STEP)
 
 
 def count_phrases(chunks: DataFrame, sizes: list[int], frequent: np.ndarray | None = None, known: int = 0) -> DataFrame:

@@ -44,7 +44,7 @@ def plain_collocations(rows, top, min_count):
 def invented_texts(seed):
     """Made-up texts of few words, with repeated passages, odd white space and punctuation."""
     draw = random.Random(seed)
-    vocabulary = ["a", "B", "cc", "Dé", "éa", "x-y", "***", "ff", "g", "h"]
+    vocabulary = ["a", "B", "en", "fr", "éa", "x-y", "***", "ff", "g", "h"]  # two words are names of languages too
     passage = " ".join(draw.choices(vocabulary, k=150))
     rows = []
     for _ in range(150):
