@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.llm import words
-from basketlab.llm.pieces import PreTokens, Vocabulary, pre_tokens, read_model, trie_levels, vocabulary
+from basketlab.llm.pieces import PreTokens, Vocabulary, cut_long, pre_tokens, read_model, trie_levels, vocabulary
 
 SHARPNESS = 1.0
 """Power to which piece probabilities are raised: 0 cuts at random, high values nearly always alike."""
@@ -90,7 +90,7 @@ def encode_sampled(documents: DataFrame, model_path: str, seed: int = 0, sharpne
         for block in words.blocks(batches, max_bytes=4 * words.BLOCK_BYTES):
             keys = block.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)
             seeds = words.mix(keys.astype(np.uint64) + words.mix(np.full(1, seed, np.uint64)))
-            ids, bounds = sample(pre_tokens(block.column("text")), pieces, seeds, sharpness)
+            ids, bounds = sample(cut_long(pre_tokens(block.column("text")), pieces), pieces, seeds, sharpness)
             raw, offsets = words.utf8(block.column("text"))
             same = [pieces.decode(ids[a:b]) == raw[s:e].tobytes() for a, b, s, e in zip(bounds, bounds[1:], offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays(

@@ -4,6 +4,9 @@ The distinct pre-tokens of a block go into a trie. The best score of a prefix
 and the number of pieces behind it are computed once per trie node, from the
 nodes above it; a pre-token's count is read at the node where it ends, and a
 document's count is the sum over its pre-tokens.
+
+A BPE model merges pieces by rank and knows no probabilities, so for one the
+count is an estimate: summed over a corpus it is about 1% above the tokenizer's.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.llm import words
-from basketlab.llm.pieces import PreTokens, Vocabulary, pre_tokens, read_model, trie_levels, vocabulary
+from basketlab.llm.pieces import PreTokens, Vocabulary, cut_long, pre_tokens, read_model, trie_levels, vocabulary
 
 
 def terminal_counts(found: PreTokens, pieces: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +53,12 @@ def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(model)
         for block in words.blocks(batches, max_bytes=4 * words.BLOCK_BYTES):
-            found = pre_tokens(block.column("text"))
+            whole = pre_tokens(block.column("text"))
+            found = cut_long(whole, pieces)
             counts, scores = terminal_counts(found, pieces)
             total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[found.place])])[found.bounds])
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(total(counts)), pa.array(np.diff(found.bounds)), pa.array(total(scores))],
+                [block.column("doc_id"), pa.array(total(counts)), pa.array(np.diff(whole.bounds)), pa.array(total(scores))],
                 ["doc_id", "n_tokens", "n_pre_tokens", "log_probability"],
             )
 

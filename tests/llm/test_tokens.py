@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from basketlab.llm import byte_pairs, packing, piece_sampling, pieces, token_counts
@@ -100,6 +101,28 @@ def test_token_counts_follow_the_best_segmentation(spark, piece_path):
     assert token_counts.count_tokens(empty(odd_documents(spark)), piece_path).count() == 0
 
 
+def test_token_counts_are_near_those_of_the_tokenizer(spark, piece_path, mid_dir):
+    documents = spark.read.parquet(f"{mid_dir}/documents.parquet").where("text is not null")
+    texts = [r["text"] for r in documents.select("text").collect()]
+    expected = sum(map(len, SentencePieceProcessor(model_file=piece_path).encode(texts, num_threads=4)))
+    assert token_counts.count_tokens(documents, piece_path).agg({"n_tokens": "sum"}).first()[0] == pytest.approx(expected, rel=0.02)
+
+
+def test_long_texts_without_spaces(spark, piece_path):
+    vocabulary = pieces.vocabulary(pieces.read_model(piece_path))
+    known = {vocabulary.pieces[i]: vocabulary.scores[i] for i in vocabulary.ids}
+    letters = list("日本語の文章は空白を含まないことが多い") + ["the", "ing", "=="]
+    long = "".join(np.random.default_rng(3).choice(letters, 100_000))
+    rows = [(0, long), (1, long), (2, "==" * 2000), (3, f"{long[:500]} {long[:500]}")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = {r["doc_id"]: r for r in token_counts.count_tokens(documents, piece_path).collect()}
+    assert [counts[doc]["n_pre_tokens"] for doc in range(4)] == [1, 1, 1, 2]
+    for doc, text in rows:
+        assert counts[doc]["log_probability"] == pytest.approx(best_segmentation(text, known))
+    encoded = piece_sampling.encode_sampled(documents, piece_path)
+    assert encoded.where("lossless and n_pieces > 0").count() == 4
+
+
 def test_sampled_pieces_decode_to_the_text_and_repeat(spark, piece_path):
     encoded = piece_sampling.encode_sampled(odd_documents(spark), piece_path, seed=7).cache()
     rows = {r["doc_id"]: r["ids"] for r in encoded.collect()}
