@@ -4,12 +4,14 @@ Every document becomes the token ids of its text and an end mark. Only a longer
 document is cut; its first piece takes the remainder and the others are full.
 The other pieces are packed best-fit, longest first, and a local search then
 moves and exchanges pieces between underfull sequences so that full ones get
-fuller and the emptiest run out. Each task packs what it reads: nothing is
-shuffled, and a task that is run again gives the same sequences.
+fuller and the emptiest run out. The pieces of all documents are written once
+and then dealt into large sets to be packed, so that the number of sequences
+doesn't depend on how the documents are split into tasks.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -20,14 +22,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlab.llm import words
 from basketlab.llm.byte_pairs import encode_texts, read_vocabulary
+from basketlab.session import new_run_dir
 
 MAX_TOKENS = 1024
 END_ID = 2
 PACK_PIECES = 8192
-"""Pieces packed together; at most the last sequence of each such set is short for want of pieces."""
+"""About as many pieces are packed together; at most the last sequence of each such set is short for want of pieces."""
 
 _COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
@@ -155,6 +159,19 @@ def pack_lengths(lengths: list[int], capacity: int = MAX_TOKENS) -> list[list[in
     return _Search(lengths, best_fit(lengths, capacity), capacity).run()
 
 
+def pack_pieces(pieces: pa.Table, capacity: int) -> pa.Table:
+    """Pack the pieces of a table; sets sequence_id, the number of the sequence's first piece, and offset."""
+    pieces = pieces.sort_by([("length", "descending"), *((c, "ascending") for c in ("doc_id", "piece", "sequence_id"))])
+    sequences = pack_lengths(pieces.column("length").to_pylist(), capacity)
+    pieces = pieces.take(pa.array([i for members in sequences for i in members]))
+    counts = np.array([len(members) for members in sequences])
+    first = np.repeat(np.cumsum(counts) - counts, counts)
+    before = np.cumsum(pieces.column("length").to_numpy()) - pieces.column("length").to_numpy()
+    for name, values in (("sequence_id", pieces.column("sequence_id").to_numpy()[first]), ("offset", before - before[first])):
+        pieces = pieces.set_column(pieces.schema.get_field_index(name), name, pa.array(values))
+    return pieces
+
+
 def pack_documents(documents: DataFrame, vocabulary_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset, and ids if asked for.
 
@@ -165,50 +182,30 @@ def pack_documents(documents: DataFrame, vocabulary_path: str, max_tokens: int =
     """
     vocabulary = read_vocabulary(vocabulary_path)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 40
-        used, waiting = 0, []
-
-        def rows(found: list[tuple]) -> pa.RecordBatch:
-            arrays = [pa.array([r[k] for r in found], pa.int64()) for k in range(7)]
-            arrays += [pa.array([r[7].astype(np.int32) for r in found], pa.list_(pa.int32()))] if with_ids else []
-            return pa.RecordBatch.from_arrays(arrays, _COLUMNS + ["ids"] * with_ids)
-
-        def packed() -> pa.RecordBatch:
-            nonlocal used
-            waiting.sort(key=lambda r: (-r[3], r[0] is None, r[0] or 0, r[1], r[4]))
-            out = []
-            for members in pack_lengths([r[3] for r in waiting], max_tokens):
-                offset = 0
-                for i in members:
-                    r = waiting[i]
-                    out.append((*r[:5], first + used, offset, r[7]))
-                    offset += r[3]
-                used += 1
-            waiting.clear()
-            return rows(out)
-
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All pieces, each numbered as a sequence of its own."""
+        number = TaskContext.get().partitionId() << 40
         for block in words.blocks(batches, max_bytes=4 * words.BLOCK_BYTES):
             ids, bounds = encode_texts(block.column("text"), vocabulary, end_id)
-            full = []
+            found = []
             for doc, a, b in zip(block.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 cuts = [a, *range(a + ((b - a) % max_tokens or max_tokens), b, max_tokens), b]
                 for piece, (s, e) in enumerate(zip(cuts, cuts[1:])):
-                    row = (doc, piece, s - a, e - s, zlib.crc32(ids[s:e]), first + used, 0, ids[s:e].copy() if with_ids else None)
-                    if e - s == max_tokens:
-                        full.append(row)
-                        used += 1
-                    else:
-                        waiting.append(row)
-                        if len(waiting) == PACK_PIECES:
-                            yield packed()
-            if full:
-                yield rows(full)
-        if waiting:
-            yield packed()
+                    found.append((doc, piece, s - a, e - s, zlib.crc32(ids[s:e]), number, 0, s))
+                    number += 1
+            arrays = [pa.array(column, pa.int64()) for column in zip(*found)]
+            if with_ids:
+                arrays[7] = pa.ListArray.from_arrays(pa.array([*(r[7] for r in found), len(ids)], pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(arrays[: 7 + with_ids], _COLUMNS + ["ids"] * with_ids)
 
     schema = ", ".join(f"{c} long" for c in _COLUMNS) + ", ids array<int>" * with_ids
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "packing")
+    documents.select("doc_id", "text").mapInArrow(cut, schema).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.schema(schema).parquet(f"{folder}/pieces")
+    short = pieces.where(F.col("length") < max_tokens)
+    sets = math.ceil(short.count() / PACK_PIECES) or 1
+    dealt = short.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(sets)).alias("set"))
+    return pieces.where(F.col("length") == max_tokens).unionByName(dealt.applyInArrow(lambda rows: pack_pieces(rows, max_tokens), schema))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

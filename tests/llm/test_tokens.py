@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -65,6 +66,13 @@ def test_packing_keeps_every_token_in_gapless_sequences(spark, bpe_path):
     assert packing.pack_documents(empty(odd_documents(spark)), bpe_path).count() == 0
 
 
+def test_packing_is_as_tight_over_many_tasks(spark, bpe_path, mid_dir):
+    documents = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    packed = packing.pack_documents(documents.repartition(200), bpe_path)
+    tokens, sequences = packed.agg(functions.sum("length"), functions.count_distinct("sequence_id")).first()
+    assert sequences <= -(-tokens // packing.MAX_TOKENS) + 2
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_local_search_empties_sequences(seed):
     draw = np.random.default_rng(seed)
