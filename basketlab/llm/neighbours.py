@@ -192,8 +192,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = S
 
 
 def exact_scores(pairs: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """Add score: the cosine of query_id's and vec_id's original vectors in double precision."""
-    wide = lambda c: F.transform(c, lambda x: x.cast("double"))
+    """Add score: the cosine of query_id's and vec_id's original vectors in double precision.
+
+    Each vector is divided by a power of two near its largest component, which
+    changes no digit and keeps squares of very small and very large ones in range.
+    """
+
+    def wide(c: str) -> F.Column:
+        plain = F.transform(c, lambda x: x.cast("double"))
+        scale = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform(plain, lambda x: F.abs(x))))))
+        return F.zip_with(plain, F.array_repeat(scale, F.size(c)), lambda x, by: x / by)
+
     one = lambda t, key, name: t.groupBy(F.col("vec_id").alias(key)).agg(F.first("embedding").alias(name))
     rows = pairs.join(one(queries, "query_id", "a"), "query_id").join(one(vectors, "vec_id", "b"), "vec_id").withColumns({"a": wide("a"), "b": wide("b")})
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)

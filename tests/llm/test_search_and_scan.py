@@ -38,6 +38,14 @@ def test_neighbours_reach_the_true_ones(spark):
     assert neighbours.nearest(table.where("vec_id >= 3000"), table).count() == 0
 
 
+def test_neighbours_of_vectors_near_the_limits_of_doubles(spark):
+    shapes = [[3.0, 1.0], [3.0, 1.1], [-1.0, 3.0]]
+    rows = [(10 * i + k, [x * size for x in shape]) for i, size in enumerate([1e-300, 1e-170, 1.0, 1e170, 1e307]) for k, shape in enumerate(shapes)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id % 10 = 0")).where("rank <= 4").collect()
+    assert len(found) == 20 and all(r["vec_id"] % 10 == 0 and r["score"] == pytest.approx(1) for r in found)
+
+
 def test_secrets_are_found_and_hidden(spark):
     draw = random.Random(2)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
