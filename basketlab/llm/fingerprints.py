@@ -24,6 +24,9 @@ from basketlab.llm import words
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
+RANGE_BYTES = 32 << 20
+MAX_RANGES = 100_000
+"""Documents in sequence are dealt into ranges of about RANGE_BYTES of text; with MAX_RANGES ranges, these grow."""
 
 
 def sketch(texts: pa.Array, k: int = SKETCH_SIZE, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -104,7 +107,7 @@ def with_successor(documents: DataFrame, ranges: int) -> DataFrame:
     spark = documents.sparkSession
     ends = rows.drop("range").join(F.broadcast(spark.createDataFrame(follow, "place long, range double")), "place")
     every = rows.withColumn("follows", F.lit(False)).unionByName(ends.withColumn("follows", F.lit(True)))
-    return every.repartition(ranges, "range").sortWithinPartitions("range", "follows", F.desc("place"), "text")
+    return every.repartitionById(ranges, F.col("range").cast("int")).sortWithinPartitions("follows", F.desc("place"), "text")
 
 
 def compare_with_edits(documents: DataFrame, k: int = SKETCH_SIZE, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -117,7 +120,8 @@ def compare_with_edits(documents: DataFrame, k: int = SKETCH_SIZE, size: int = S
     near_next (resemblance to the edited text and to the next document),
     held_in_edited (containment) and n_shingles. A null text counts as empty.
     """
-    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = min(MAX_RANGES, max(documents.sparkSession.sparkContext.defaultParallelism, size_bytes // RANGE_BYTES))
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "held_in_edited", "n_shingles"]
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -119,7 +119,9 @@ def test_suffix_automaton_knows_the_first_reference():
         assert automaton.first_references(text, 3) == want
 
 
-def test_fingerprints_estimate_their_sets(spark):
+@pytest.mark.parametrize("range_bytes", [fingerprints.RANGE_BYTES, 500])
+def test_fingerprints_estimate_their_sets(spark, monkeypatch, range_bytes):
+    monkeypatch.setattr(fingerprints, "RANGE_BYTES", range_bytes)
     documents = varied_documents(spark)
     texts = {doc: text or "" for doc, text in documents.collect()}
     order = sorted(texts, reverse=True)
