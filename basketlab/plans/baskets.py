@@ -1,4 +1,4 @@
-"""Jobs over what customers put in their baskets: companion products, restocking and recommendations."""
+"""Jobs over what customers put in their baskets: companion products, substitutes, restocking and recommendations."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlab.operators.lines import distinct_orders, order_details
 from basketlab.operators.recommend import purchase_histories, recommend_products
 from basketlab.operators.segments import department_profiles, describe_segments, segment_customers
+from basketlab.operators.substitutes import suggest_substitutes
 from basketlab.plans.sql_common import DETAILS_CTE
 from basketlab.session import new_run_dir
 from basketlab.sources.tables import BasketTables
@@ -114,3 +115,28 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 8, see
     segmented = spark.read.parquet(f"{folder}/customers")
     describe_segments(segmented, profiles).write.parquet(f"{folder}/segments")
     return segmented
+
+
+def product_substitutes(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Five replacements for every product of the catalogue, should it be out of stock."""
+    t = BasketTables.load(spark, data_dir)
+    return suggest_substitutes(t.prior, t.orders, t.products, top)
+
+
+PRODUCT_SUBSTITUTES_SQL = f"""WITH {DETAILS_CTE},
+v AS (SELECT DISTINCT user_id, aisle_id, order_number, order_id, product_id FROM d JOIN products USING (product_id)),
+n AS (SELECT user_id, aisle_id, order_id, lead(order_id) OVER (PARTITION BY user_id, aisle_id ORDER BY order_number, order_id) AS next_id
+      FROM (SELECT DISTINCT user_id, aisle_id, order_number, order_id FROM v)),
+gone AS (SELECT n.*, v.product_id FROM n JOIN v USING (aisle_id, order_id)
+         WHERE next_id IS NOT NULL AND (next_id, v.product_id) NOT IN (SELECT (order_id, product_id) FROM v)),
+come AS (SELECT n.*, v.product_id AS substitute_id FROM n JOIN v ON v.aisle_id = n.aisle_id AND v.order_id = n.next_id
+         WHERE (n.order_id, v.product_id) NOT IN (SELECT (order_id, product_id) FROM v)),
+s AS (SELECT product_id, substitute_id, count(*) AS switches FROM gone JOIN come USING (aisle_id, order_id, next_id) GROUP BY ALL),
+g AS (SELECT product_id, count(*) AS occasions FROM gone GROUP BY ALL),
+c AS (SELECT product_id, count(DISTINCT order_id) AS orders FROM v GROUP BY ALL),
+r AS (SELECT a.product_id, b.product_id AS substitute_id, coalesce(switches, 0) AS switches, coalesce(switches / occasions, 0) AS share,
+             row_number() OVER (PARTITION BY a.product_id ORDER BY coalesce(switches, 0) DESC, coalesce(orders, 0) DESC, b.product_id) AS rank
+      FROM products a JOIN products b ON a.aisle_id = b.aisle_id AND a.product_id <> b.product_id
+      LEFT JOIN s ON s.product_id = a.product_id AND s.substitute_id = b.product_id
+      LEFT JOIN g ON g.product_id = a.product_id LEFT JOIN c ON c.product_id = b.product_id)
+SELECT product_id, rank, substitute_id, switches, share FROM r WHERE rank <= 5"""
