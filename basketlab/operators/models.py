@@ -153,8 +153,15 @@ def fit_reorder_classifier(df: DataFrame, classifier: str = "adaboost",
                            params: dict[str, Any] | None = None) -> ReorderClassifier:
     """Fit ``classifier`` behind fill, undersample and min-max scaling."""
     features = features or feature_columns(df)
-    params = dict(params or {})
     scaled, bounds = prepared_training_rows(df, features, seed)
+    return fit_prepared(scaled, bounds, classifier, features, seed, params)
+
+
+def fit_prepared(scaled: DataFrame, bounds: dict[str, tuple[float, float]], classifier: str,
+                 features: list[str], seed: int = 42,
+                 params: dict[str, Any] | None = None) -> ReorderClassifier:
+    """Fit ``classifier`` on rows that are filled, undersampled and scaled by ``bounds``."""
+    params = dict(params or {})
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if classifier == "adaboost":

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlab.operators import adaboost as ab
 from basketlab.operators import metrics as mx
 from basketlab.operators.models import ReorderClassifier, fit_reorder_classifier
-from basketlab.operators.selection import cv_boosted_f1, cv_mllib_f1
+from basketlab.operators.selection import compare_classifiers, cv_boosted_f1, cv_mllib_f1
 from basketlab.operators.sampling import stratified_folds
 
 
@@ -121,5 +121,17 @@ def test_batched_cross_validation_agrees_with_separate_fits(spark):
     assert set(batched) == {(1.0, 5), (1.0, 10)}
     assert all(len(v) == 3 and all(0 <= x <= 1 for x in v) for v in batched.values())
     assert min(batched[(1.0, 10)]) > 0.3
-    f1s = cv_mllib_f1(df, "logistic_regression", FEATURES, k=3, seed=4)
-    assert len(f1s) == 3 and all(0 <= x <= 1 for x in f1s)
+    for name in ("logistic_regression", "decision_tree"):
+        alone = [fit_reorder_classifier(df.where(F.col("fold") != g), name, FEATURES, seed=4).transform(
+            df.where(F.col("fold") == g)) for g in range(3)]
+        expected = [mx.classification_metrics(scored).first().f1 for scored in alone]
+        assert cv_mllib_f1(df, name, FEATURES, k=3, seed=4) == pytest.approx(expected, abs=0.02)
+
+
+def test_comparison_reports_every_classifier_in_order(spark):
+    df = stratified_folds(planted(spark, users=60), 3, seed=2)
+    params = {"adaboost": {"n_estimators": 10}, "gradient_boosting": {"maxIter": 5}}
+    names = ["logistic_regression", "adaboost", "gradient_boosting"]
+    rows = compare_classifiers(df, names, FEATURES, 3, 4, params=params)
+    assert [r[0] for r in rows] == names
+    assert all(30 < mean <= 100 and 0 <= spread < 50 and seconds > 0 for _, mean, spread, seconds in rows)
