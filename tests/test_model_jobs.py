@@ -1,9 +1,11 @@
-"""The refitted model ranks held-out products about as well as past purchases do, or better."""
+"""Models rank held-out products about as well as past purchases do, or better; prepared tables keep their values."""
 
 from __future__ import annotations
 
+import pytest
+
 from basketlab.operators.metrics import auc_of
-from basketlab.plans import modelling
+from basketlab.plans import features, modelling
 
 
 def test_refitted_model_ranks_held_out_products(spark, mid_dir):
@@ -13,3 +15,44 @@ def test_refitted_model_ranks_held_out_products(spark, mid_dir):
     assert scored.where("probability not between 0 and 1 or predict != cast(probability > 0.5 as int)").count() == 0
     assert auc_of(scored, "probability") >= auc_of(split, "user_product__reordered_mean") - 0.1
     scored.unpersist()
+
+
+@pytest.mark.parametrize("job", [modelling.logistic_regression_model, modelling.train_final_model])
+def test_models_rank_as_well_as_past_purchases(spark, mid_dir, job):
+    split = modelling.split_by_user(spark, mid_dir).where("split = 'test'")
+    scored = job(spark, mid_dir).persist()
+    assert scored.join(split, ["user_id", "product_id"]).count() == scored.count() == split.count()
+    assert auc_of(scored, "probability") >= auc_of(split, "user_product__reordered_mean") - 0.05
+    scored.unpersist()
+
+
+def test_a_single_tree_ranks_better_than_chance(spark, mid_dir):
+    assert auc_of(modelling.decision_tree_model(spark, mid_dir), "probability") >= 0.55
+
+
+def test_the_most_important_features_are_kept(spark, mid_dir):
+    every = modelling.feature_importances(spark, mid_dir).collect()
+    kept = modelling.select_top_features(spark, mid_dir).orderBy("rank").collect()
+    assert [r["rank"] for r in kept] == list(range(1, 21))
+    dropped = {r["feature"]: r["importance"] for r in every if r["feature"] not in {k["feature"] for k in kept}}
+    assert len(dropped) == len(every) - 20 and min(r["importance"] for r in kept) >= max(dropped.values())
+
+
+def test_every_department_gets_an_indicator(spark, small_dir):
+    plain = {(r["user_id"], r["product_id"]): r.asDict() for r in features.model_dataset(spark, small_dir).collect()}
+    rows = [r.asDict() for r in modelling.one_hot_departments(spark, small_dir).collect()]
+    ids = sorted({r["product__department_id"] for r in plain.values()})
+    assert list(rows[0])[-len(ids):] == [f"product__department_id__{i}" for i in ids] and len(rows) == len(plain)
+    for row in rows:
+        before = plain[row["user_id"], row["product_id"]]
+        assert [i for i in ids if row[f"product__department_id__{i}"]] == [before.pop("product__department_id")]
+        assert before.items() <= row.items()
+
+
+def test_assembled_features_are_the_filled_ones_in_order(spark, small_dir):
+    filled = {(r["user_id"], r["product_id"]): r for r in modelling.fill_missing(spark, small_dir).collect()}
+    rows = modelling.assemble_features(spark, small_dir).collect()
+    assert len(rows) == len(filled)
+    for row in rows:
+        values = filled[row["user_id"], row["product_id"]].asDict()
+        assert row["label"] == values.pop("label") and row["features"] == list(values.values())[2:]
