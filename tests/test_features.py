@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlab.operators import features as fx
-from basketlab.operators.lines import train_pairs
+from basketlab.operators.lines import LINES_PER_TASK, order_details, train_pairs
 from basketlab.plans import features as fp
 from basketlab.sources.schemas import FEATURE_TABLE
+from basketlab.sources.tables import BasketTables
 from tests.oracle import assert_same_rows
 from tests.test_quality import _frames
 
@@ -211,3 +212,10 @@ def test_product_sums_give_product_features(spark, folder):
     t = BasketTables.load(spark, data_dir)
     sums = fx.product_sums(fx.flagged_details(t.orders, t.prior))
     assert_same_rows(fx.features_from_sums(sums), fp.PRODUCT_FEATURES_SQL, data_dir)
+
+
+def test_the_tasks_of_line_details_follow_the_number_of_lines(spark, small_dir):
+    t = BasketTables.load(spark, small_dir)
+    details = order_details(t.prior, t.orders, n_lines=40 * LINES_PER_TASK)
+    assert details.rdd.getNumPartitions() > 40
+    assert details.count() == order_details(t.prior, t.orders).count()
