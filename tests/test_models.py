@@ -66,6 +66,23 @@ def test_rounds_over_the_cluster_give_the_stumps_of_one_task(spark):
         assert [s.left for s in spread[key].stumps] == pytest.approx([s.left for s in model.stumps])
 
 
+def test_a_round_over_the_cluster_is_one_stage(spark):
+    rows = planted(spark).na.fill(0.0).cache()
+    rows.count()
+
+    def stages(rounds):
+        group = f"boosting of {rounds} rounds"
+        spark.sparkContext.setJobGroup(group, group)
+        ab.fit_boosters(rows, FEATURES, [ab.BoosterSpec("m", 0.5, rounds)], fit_rows=400)
+        tracker = spark.sparkContext.statusTracker()
+        return sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(group))
+
+    try:
+        assert stages(12) - stages(2) == 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_rounds_over_the_cluster_learn_from_many_values_and_rare_ones(spark):
     rows = planted(spark).na.fill(0.0).withColumn("rare", (F.col("user_id") * 20 + F.col("product_id") == 77).cast("double"))
     spread = ab.fit_boosters(rows, [*FEATURES, "rare"], [ab.BoosterSpec("m", 1.0, 10)], fit_rows=400)["m"]
