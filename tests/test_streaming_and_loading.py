@@ -44,6 +44,15 @@ def test_lines_wait_for_their_order_and_come_late(spark):
     assert {r.user_id for r in found.collect()} == {1, 2, 3}
 
 
+def test_small_files_share_a_batch(spark):
+    root = new_run_dir(spark, "stream_test")
+    for k in range(5):
+        order(spark, k, k, k).write.parquet(f"{root}/orders/{k}")
+    jobs.ingest_orders_stream(spark, f"{root}/orders", f"{root}/out")
+    assert jobs.ingested_orders(spark, f"{root}/out").count() == 5
+    assert len(BatchLog(spark, f"{root}/out/log").committed()) == 1
+
+
 def test_batch_log_resumes_after_a_crash_in_the_commit(spark):
     log = BatchLog(spark, new_run_dir(spark, "log_test"))
     assert log.committed() == {}
