@@ -56,3 +56,13 @@ def test_assembled_features_are_the_filled_ones_in_order(spark, small_dir):
     for row in rows:
         values = filled[row["user_id"], row["product_id"]].asDict()
         assert row["label"] == values.pop("label") and row["features"] == list(values.values())[2:]
+
+
+def test_fits_read_the_split_rows_from_one_saved_copy(spark, small_dir):
+    train, test = modelling.split_rows(spark, small_dir, "train"), modelling.split_rows(spark, small_dir, "test")
+    assert train.inputFiles() and sorted(train.inputFiles()) == sorted(test.inputFiles())
+    assert all(f.endswith(".parquet") for f in train.inputFiles())
+    split = modelling.split_by_user(spark, small_dir)
+    for name, rows in (("train", train), ("test", test)):
+        same = split.where(split["split"] == name).drop("split")
+        assert rows.exceptAll(same).count() == same.exceptAll(rows).count() == 0
