@@ -3,6 +3,7 @@ indicators, changed tables and CSV input. All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -87,3 +88,18 @@ def test_csv_tables_equal_parquet(spark, small_dir):
     for name, table in BasketTables.load(spark, folder, "csv").by_name().items():
         same = tables.by_name()[name]
         assert table.exceptAll(same).count() == same.exceptAll(table).count() == 0
+
+
+def test_counts_of_batches_add_up_and_only_repeats_need_state(spark, tmp_path):
+    lines = [(1, 7, 1, 0, NOON), (1, 8, 2, 1, NOON), (2, 7, 1, 1, NOON)]
+    orders = spark.createDataFrame([(1, 5, "prior", 1, 3, 9, None, NOON), (2, 5, "prior", 2, 3, 9, 4.0, NOON)], ORDERS)
+    products = spark.createDataFrame([(7, "tea"), (8, "jam")], "product_id long, product_name string")
+    for start in (0, 1):  # the second delivery repeats a line of the first
+        spark.createDataFrame(lines[start:start + 2], LINES).write.parquet(f"{tmp_path}/landing/{start}")
+        jobs.top_products_stream(spark, f"{tmp_path}/landing", products, f"{tmp_path}/top")
+        jobs.reorder_rate_stream(spark, f"{tmp_path}/landing", orders, f"{tmp_path}/rate")
+    top = jobs.streamed_top_products(spark, f"{tmp_path}/top").collect()
+    assert {r["product_name"]: r["line_count"] for r in top} == {"tea": 2, "jam": 1}
+    assert [r["reorder_rate"] for r in jobs.streamed_reorder_rate(spark, f"{tmp_path}/rate").collect()] == [2 / 3]
+    for stream in ("top", "rate"):
+        assert os.listdir(f"{tmp_path}/{stream}/checkpoint/state") == ["0"]
