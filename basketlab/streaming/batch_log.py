@@ -46,9 +46,9 @@ class BatchLog:
             "append").text(f"{self.root}/_commits/batch={batch_id}")
         return True
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Union of part ``name`` over every committed batch."""
-        paths = [f"{a}/{name}" for _, a in sorted(self.committed().items())]
+    def read(self, name: str, schema: T.StructType, batches: range | None = None) -> DataFrame:
+        """Union of part ``name`` over every committed batch, or over those of ``batches``."""
+        paths = [f"{a}/{name}" for b, a in sorted(self.committed().items()) if batches is None or b in batches]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -103,3 +103,13 @@ def test_counts_of_batches_add_up_and_only_repeats_need_state(spark, tmp_path):
     assert [r["reorder_rate"] for r in jobs.streamed_reorder_rate(spark, f"{tmp_path}/rate").collect()] == [2 / 3]
     for stream in ("top", "rate"):
         assert os.listdir(f"{tmp_path}/{stream}/checkpoint/state") == ["0"]
+
+
+def test_orders_and_lines_that_come_again_later_count_once(spark):
+    root = new_run_dir(spark, "stream_test")
+    for k in range(2):  # the second run brings the same order and line with a later arrival time
+        order(spark, 1, 1, k).write.parquet(f"{root}/orders/{k}")
+        line(spark, 1, k).write.parquet(f"{root}/lines/{k}")
+        jobs.user_features_stream(spark, f"{root}/orders", f"{root}/lines", f"{root}/out")
+    found = jobs.streamed_user_features(spark, f"{root}/out").first()
+    assert (found["user__order_count"], found["user__product_count"]) == (1, 1)
