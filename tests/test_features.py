@@ -219,3 +219,12 @@ def test_the_tasks_of_line_details_follow_the_number_of_lines(spark, small_dir):
     details = order_details(t.prior, t.orders, n_lines=40 * LINES_PER_TASK)
     assert details.rdd.getNumPartitions() > 40
     assert details.count() == order_details(t.prior, t.orders).count()
+
+
+def test_modes_of_a_user_count_lines_not_orders(spark):
+    rows = [(1, 9, p, 5, 20, 2.0) for p in range(3)] + [(2, 9, 1, 4, 8, None), (3, 9, 1, 4, 7, 6.0), (4, 9, 1, 3, 8, 6.0), (4, 9, 2, 3, 8, 6.0)]
+    details = spark.createDataFrame([(*r, 1) for r in rows], "order_id long, user_id long, product_id long, order_dow int, order_hour_of_day int, "
+                                    "days_since_prior_order double, reordered int")
+    found = fx.user_features(details).first()
+    assert (found["user__order_count"], found["user__product_count"], found["user__days_since_prior_order_mean"]) == (4, 7, 4.0)
+    assert (found["user__most_dow"], found["user__most_hod"]) == (5, 8)  # twenty and eight have three lines each
