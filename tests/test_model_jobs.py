@@ -66,3 +66,10 @@ def test_fits_read_the_split_rows_from_one_saved_copy(spark, small_dir):
     for name, rows in (("train", train), ("test", test)):
         same = split.where(split["split"] == name).drop("split")
         assert rows.exceptAll(same).count() == same.exceptAll(rows).count() == 0
+
+
+def test_models_are_fitted_on_one_saved_draw_of_balanced_rows(spark, small_dir):
+    rows = modelling._balanced_rows(spark, small_dir)
+    assert rows.inputFiles() == modelling._balanced_rows(spark, small_dir, one_hot=True).inputFiles()
+    drawn = modelling.undersample(spark, small_dir)
+    assert rows.count() == drawn.count() > 0 and rows.exceptAll(drawn).isEmpty()
