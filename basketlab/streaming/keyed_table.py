@@ -62,22 +62,22 @@ class KeyedTable:
         if not self._commits().where(F.col("batch") == batch_id).isEmpty():
             return []
         bucket = F.pmod(F.hash(*self.key), F.lit(self.buckets)).alias("bucket")
-        rows = self.reduce(rows.select(*self.schema.names)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows.select(*self.schema.names)
         current = self.current()
-        touched = [r["bucket"] for r in rows.select(bucket).distinct().collect()]
+        touched = [r["bucket"] for r in rows.select(bucket).distinct().collect()] if current else []
         known = self._read([current[b][0] for b in touched if b in current])
-        merged = self.reduce(known.unionByName(rows)).select(*self.schema.names, bucket).persist(StorageLevel.MEMORY_AND_DISK)
+        # Partitioned like this, each task reduces and writes one bucket, so the rows are shuffled once.
+        dealt = known.unionByName(rows).repartition(self.buckets, *self.key)
+        merged = self.reduce(dealt).select(*self.schema.names, bucket).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             content = F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(*self.schema.names).cast("decimal(38,0)"))).alias("content")
             found = {r["bucket"]: r["content"] for r in merged.groupBy("bucket").agg(content).collect()}
             changed = [b for b, now in found.items() if b not in current or current[b][1] != now]
             attempt = f"{self.root}/batches/{batch_id}-{uuid.uuid4().hex[:12]}"
             if changed:
-                (merged.where(F.col("bucket").isin(changed)).repartition(len(changed), "bucket")
-                 .write.partitionBy("bucket").parquet(attempt))
+                merged.where(F.col("bucket").isin(changed)).write.partitionBy("bucket").parquet(attempt)
         finally:
             merged.unpersist()
-            rows.unpersist()
         marks = [(batch_id, b, f"{attempt}/bucket={b}", found[b]) for b in changed] or [(batch_id, None, None, None)]
         # One file, which appears whole or not at all.
         self.spark.createDataFrame(marks, COMMITS).coalesce(1).write.mode("append").json(f"{self.root}/_commits")

@@ -47,3 +47,21 @@ def test_states_of_parts_add_up_to_the_features_of_all(spark, small_dir):
     found = jobs.state_features(jobs.add_states(parts[0].union(parts[1]).union(parts[2])))
     assert found.columns == user_features(details).columns
     assert assert_same_rows(found, USER_FEATURES_SQL, small_dir) > 0
+
+
+def test_a_batch_writes_one_file_for_each_bucket(spark):
+    root = new_run_dir(spark, "keyed")
+    table = jobs.merged_table(spark, root, buckets=16)
+    for batch in range(2):
+        table.upsert(batch, lines(spark, [(o, p, batch, batch) for o in range(200) for p in range(3)]).repartition(7))
+    written = [f for f in files(root) if f.endswith(".parquet")]
+    assert len(written) == 2 * 16
+    assert table.read().count() == 600
+
+
+def test_a_batch_is_reduced_in_one_pass(spark):
+    table, passes = jobs.merged_table(spark, new_run_dir(spark, "keyed"), buckets=4), []
+    reduce = table.reduce
+    table.reduce = lambda rows: passes.append(1) or reduce(rows)
+    table.upsert(0, lines(spark, [(1, 1, 1, 0), (1, 1, 2, 0)]))
+    assert len(passes) == 1 and table.read().count() == 1
