@@ -66,6 +66,18 @@ def test_rounds_over_the_cluster_give_the_stumps_of_one_task(spark):
         assert [s.left for s in spread[key].stumps] == pytest.approx([s.left for s in model.stumps])
 
 
+def test_a_task_fits_all_rounds_over_binned_rows(spark, monkeypatch):
+    rows = planted(spark).na.fill(0.0).withColumn("half", F.col("user_id") % 2).cache()
+    specs = [ab.BoosterSpec("slow", 0.3, 12, 0), ab.BoosterSpec("fast", 1.0, 7, 1), ab.BoosterSpec("faster", 1.5, 7, 1)]
+    spread = ab.fit_boosters(rows, FEATURES, specs, group="half", fit_rows=100)
+    monkeypatch.setattr(ab, "_fit_in_rounds", None)
+    monkeypatch.setattr(ab, "BINNED", 1000)
+    binned = ab.fit_boosters(rows, FEATURES, specs, group="half", fit_rows=100)
+    for key, model in spread.items():
+        assert binned[key].cuts == model.cuts
+        assert [(s.feature, s.cut) for s in binned[key].stumps] == [(s.feature, s.cut) for s in model.stumps]
+
+
 def test_a_round_over_the_cluster_is_one_stage(spark):
     rows = planted(spark).na.fill(0.0).cache()
     rows.count()
