@@ -228,3 +228,10 @@ def test_modes_of_a_user_count_lines_not_orders(spark):
     found = fx.user_features(details).first()
     assert (found["user__order_count"], found["user__product_count"], found["user__days_since_prior_order_mean"]) == (4, 7, 4.0)
     assert (found["user__most_dow"], found["user__most_hod"]) == (5, 8)  # twenty and eight have three lines each
+
+
+def test_modelling_reads_the_saved_features_from_columnar_files(spark, small_dir):
+    from basketlab.plans.features import model_dataset
+
+    found = model_dataset(spark, small_dir).inputFiles()
+    assert found and all(f.endswith(".parquet") for f in found)
