@@ -73,3 +73,9 @@ def test_models_are_fitted_on_one_saved_draw_of_balanced_rows(spark, small_dir):
     assert rows.inputFiles() == modelling._balanced_rows(spark, small_dir, one_hot=True).inputFiles()
     drawn = modelling.undersample(spark, small_dir)
     assert rows.count() == drawn.count() > 0 and rows.exceptAll(drawn).isEmpty()
+
+
+def test_tuning_reads_its_sample_alone(spark, small_dir):
+    rows = modelling._tuning_rows(spark, small_dir)
+    assert all("tuning_rows" in f for f in rows.inputFiles())
+    assert rows.count() == modelling.sample_users(spark, small_dir).count() > 0
